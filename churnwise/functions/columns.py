@@ -70,3 +70,16 @@ def sorted_struct_json(columns: list[str]) -> Column:
         F.struct(*[F.col(c) for c in sorted(columns)]),
         {"ignoreNullFields": "false"},
     )
+
+
+def join_null_safe(left, right, keys, how: str = "inner"):
+    """Equi-join on ``keys`` where NULL matches NULL; the key columns come from ``left``.
+
+    Spark still plans ``<=>`` keys as an equi-join (hash or sort-merge), so
+    this costs the same as a plain join.
+    """
+    lhs, rhs = left.alias("_l"), right.alias("_r")
+    cond = [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys]
+    joined = lhs.join(rhs, cond, how)
+    rest = [c for c in right.columns if c not in set(keys)]
+    return joined.select(*[F.col(f"_l.{c}") for c in left.columns], *[F.col(f"_r.{c}") for c in rest])
