@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.functions.columns import join_null_safe
+
 # Buckets per quarter turn of atan: probabilities in [0, 1] spread over ~4k buckets.
 _ATAN_BUCKETS = 16384
 
@@ -55,7 +57,7 @@ def sum_before(
     local = df.select(
         "*", *[F.coalesce(F.sum(v).over(inside), F.lit(0)).alias(f"_loc_{v}") for v in values]
     )
-    joined = local.join(offsets, [*by, bucket], "left")
+    joined = join_null_safe(local, offsets, [*by, bucket], "left")
     return joined.select(
         *df.columns,
         *[(F.col(f"_off_{v}") + F.col(f"_loc_{v}")).alias(f"{v}_before") for v in values],
@@ -80,6 +82,6 @@ def row_number_in_group(
     offsets = counts.select(*by, bucket, F.coalesce(F.sum("_n").over(across), F.lit(0)).alias("_off"))
     inside = Window.partitionBy(*by, bucket).orderBy(*order)
     local = df.withColumn("_loc", F.row_number().over(inside) - 1)
-    return local.join(offsets, [*by, bucket], "left").select(
+    return join_null_safe(local, offsets, [*by, bucket], "left").select(
         *df.columns, (F.col("_off") + F.col("_loc")).cast("long").alias(name)
     )
