@@ -39,6 +39,8 @@ def _norm(v, digits=9):
         return ("~null",)
     if isinstance(v, bool):
         return v
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(), digits)
     if isinstance(v, float):
         if math.isnan(v):
             return ("~nan",)
@@ -53,8 +55,6 @@ def _norm(v, digits=9):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x, digits)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, (dt.datetime, dt.date, int, str)):
         return v
     if hasattr(v, "toArray"):
