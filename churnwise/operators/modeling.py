@@ -21,7 +21,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark import keyword_only
+from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -100,15 +100,29 @@ class ChurnPreprocessor(Estimator, _PreprocessorParams, DefaultParamsReadable, D
     def _fit(self, dataset: DataFrame) -> "ChurnPreprocessorModel":
         numeric = self.getOrDefault(self.numericCols)
         categorical = self.getOrDefault(self.categoricalCols)
-        medians = median_fill_values(dataset, numeric)
-        modes = mode_fill_values(dataset, categorical)
-        aggs = []
-        for i, c in enumerate(numeric):
-            v = filled_numeric(c, medians[c])
-            aggs += [F.avg(v).alias(f"mean{i}"), F.stddev_pop(v).alias(f"sd{i}")]
-        for i, c in enumerate(categorical):
-            aggs.append(F.sort_array(F.collect_set(filled_categorical(c, modes[c]))).alias(f"cats{i}"))
-        row = dataset.agg(*aggs).first()
+        # Two passes over the fitting rows (fill values, then moments of the
+        # filled columns), so the rows are kept for the length of the fit.
+        owned = not dataset.is_cached
+        if owned:
+            dataset = dataset.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            first = [
+                F.percentile(F.when(~_missing(c), F.col(c).cast("double")), 0.5).alias(f"med{i}")
+                for i, c in enumerate(numeric)
+            ] + [F.mode(F.col(c), True).alias(f"mode{i}") for i, c in enumerate(categorical)]
+            row = dataset.agg(*first).first()
+            medians = {c: (None if row[f"med{i}"] is None else float(row[f"med{i}"])) for i, c in enumerate(numeric)}
+            modes = {c: row[f"mode{i}"] for i, c in enumerate(categorical)}
+            aggs = []
+            for i, c in enumerate(numeric):
+                v = filled_numeric(c, medians[c])
+                aggs += [F.avg(v).alias(f"mean{i}"), F.stddev_pop(v).alias(f"sd{i}")]
+            for i, c in enumerate(categorical):
+                aggs.append(F.sort_array(F.collect_set(filled_categorical(c, modes[c]))).alias(f"cats{i}"))
+            row = dataset.agg(*aggs).first()
+        finally:
+            if owned:
+                dataset.unpersist()
         means = [row[f"mean{i}"] for i in range(len(numeric))]
         sds = [row[f"sd{i}"] for i in range(len(numeric))]
         stats = {
@@ -118,13 +132,12 @@ class ChurnPreprocessor(Estimator, _PreprocessorParams, DefaultParamsReadable, D
             "modes": [modes[c] for c in categorical],
             "categories": [list(row[f"cats{i}"]) for i in range(len(categorical))],
         }
-        model = ChurnPreprocessorModel(
+        return ChurnPreprocessorModel(
             numericCols=numeric,
             categoricalCols=categorical,
             outputCol=self.getOrDefault(self.outputCol),
             stats=json.dumps(stats),
         )
-        return model
 
 
 class ChurnPreprocessorModel(Model, _PreprocessorParams, DefaultParamsReadable, DefaultParamsWritable):
