@@ -26,7 +26,7 @@ DEFAULT_GRIDS = {
     "boosted_trees": [("depth", ["3", "5"]), ("rate", ["0.03", "0.1"]), ("rounds", ["100", "250"])],
 }
 DEFAULT_CANDIDATES = tuple(DEFAULT_GRIDS)
-SEARCH_PARALLELISM = 16
+SEARCH_PARALLELISM = 24
 
 
 # -- preparation ---------------------------------------------------------------
@@ -165,6 +165,16 @@ def candidate_estimator(name: str, params: dict):
     raise ValueError(f"unknown candidate {name!r}; known: {sorted(DEFAULT_GRIDS) + ['mlp']}")
 
 
+def fit_cost(name: str, point: dict) -> float:
+    """A rough relative cost of one fit, used to start the longest fits first."""
+    if name == "boosted_trees":
+        return float(point.get("rounds", 100)) * float(point.get("depth", 3))
+    if name == "random_forest":
+        depth = point.get("depth", "unlimited")
+        return float(point.get("trees", 100)) * (12.0 if depth in ("unlimited", "none") else float(depth)) / 4
+    return 50.0
+
+
 def grid_points(name: str, grids: dict | None = None) -> list[dict]:
     grid = (grids or DEFAULT_GRIDS).get(name, [])
     names = [n for n, _ in grid]
@@ -213,8 +223,13 @@ def search_candidates(
         model = candidate_estimator(name, point).fit(train)
         return evaluator.evaluate(model.transform(valid))
 
+    # Longest fits first, so the slowest one does not start last.
+    order = sorted(range(len(tasks)), key=lambda i: -fit_cost(tasks[i][0], tasks[i][2]))
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scores = list(pool.map(inheritable_thread_target(run), tasks))
+        done = list(pool.map(inheritable_thread_target(run), [tasks[i] for i in order]))
+    scores = [0.0] * len(tasks)
+    for i, value in zip(order, done):
+        scores[i] = value
 
     results = {}
     for name in candidates:
@@ -235,7 +250,7 @@ def search_candidates(
         return PipelineModel(stages=[pre_all, model])
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(candidates)))) as pool:
-        for name, model in zip(candidates, pool.map(inheritable_thread_target(refit), candidates)):
+        for name, model in zip(candidates, pool.map(inheritable_thread_target(refit), list(candidates))):
             results[name]["model"] = model
     for _, train, valid in frames:
         train.unpersist()
