@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import ratio_or_zero
@@ -30,9 +30,6 @@ BUSINESS_KPIS = (
 )
 SCORECARD_COLUMNS = ("rows", *MODEL_METRICS, *BUSINESS_KPIS)
 
-_ALL = "_all"
-
-
 def labelled_predictions(
     logs: DataFrame,
     labels: DataFrame,
@@ -126,32 +123,54 @@ def business_kpis(
     return confusion(df, label, score, threshold).select(*_kpi_columns(cost).values())
 
 
+def _per_score(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
+    """One row per group and distinct score: positives, negatives and all rows.
+
+    Every metric derives from this partial aggregate, so the scored rows are
+    read once. Negatives strictly below each score come from a bucketed
+    running sum (``ranking.sum_before``), so no window spans a whole group.
+    """
+    s = F.col(score)
+    per = df.groupBy(*by, s.alias("_s")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col(label) == 1).alias("_pos"),
+        F.count_if(F.col(label) == 0).alias("_neg"),
+    )
+    scored = per.where(F.col("_s").isNotNull()).withColumn("_bucket", order_bucket("_s"))
+    ranked = sum_before(scored, list(by), "_bucket", [F.col("_s")], ["_neg"])
+    unscored = per.where(F.col("_s").isNull()).select(
+        *ranked.columns[: len(by)], "_s", "_n", "_pos", "_neg",
+        F.lit(None).cast("long").alias("_bucket"), F.lit(0).cast("long").alias("_neg_before"),
+    )
+    return ranked.unionByName(unscored)
+
+
+def _auc_column() -> Column:
+    pairs = F.sum(
+        F.when(F.col("_s").isNotNull(), F.col("_pos").cast("double") * (F.col("_neg_before") + F.col("_neg") / 2.0))
+    )
+    pos = F.sum(F.when(F.col("_s").isNotNull(), F.col("_pos")))
+    neg = F.sum(F.when(F.col("_s").isNotNull(), F.col("_neg")))
+    return F.when((pos > 0) & (neg > 0), pairs / (pos.cast("double") * neg.cast("double")))
+
+
 def roc_auc(
     df: DataFrame, label: str = "churned", score: str = "churn_probability", by: Sequence[str] = ()
 ) -> DataFrame:
     """Exact ROC AUC per group: positives, negatives and the tie-aware pair share.
 
-    Rows collapse to one per distinct score first (a partial aggregate). The
-    negatives below each score come from a bucketed running sum, so no window
-    spans a whole group. AUC = sum over scores of pos * (neg below + neg / 2),
-    divided by P * N.
+    AUC = sum over distinct scores of pos * (negatives below + neg / 2),
+    divided by P * N; NULL when a class is absent. Rows without a score or
+    label take no part.
     """
     groups = list(by)
     data = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-    per_score = data.groupBy(*groups, F.col(score).alias("_s")).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
-    ).withColumn("_bucket", order_bucket("_s"))
-    ranked = sum_before(per_score, groups, "_bucket", [F.col("_s")], ["_neg"])
-    out = ranked.groupBy(*groups).agg(
+    per = _per_score(data, label, score, groups)
+    return per.groupBy(*groups).agg(
         F.coalesce(F.sum("_pos"), F.lit(0)).cast("long").alias("positives"),
         F.coalesce(F.sum("_neg"), F.lit(0)).cast("long").alias("negatives"),
-        F.sum(F.col("_pos").cast("double") * (F.col("_neg_before") + F.col("_neg") / 2.0)).alias("_pairs"),
-    )
-    auc = F.when(
-        (F.col("positives") > 0) & (F.col("negatives") > 0),
-        F.col("_pairs") / (F.col("positives").cast("double") * F.col("negatives").cast("double")),
+        _auc_column().alias("roc_auc"),
     )
-    return out.select(*groups, "positives", "negatives", auc.alias("roc_auc"))
 
 
 def binned_roc_auc(
@@ -197,23 +216,26 @@ def scorecard(
     cost: float = OFFER_COST,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """The ten dashboard metrics (and the row count) per group."""
+    """The ten dashboard metrics (and the row count) per group, from one per-score aggregate."""
     groups = list(by)
-    counts = confusion(df, label, score, threshold, groups)
-    auc = roc_auc(df, label, score, groups).select(*groups, "roc_auc")
-    if not groups:
-        # Both sides are single global rows; a constant key pairs them.
-        counts, auc, groups = counts.withColumn(_ALL, F.lit(1)), auc.withColumn(_ALL, F.lit(1)), [_ALL]
+    per = _per_score(df, label, score, groups)
+    flagged = F.col("_s") >= F.lit(float(threshold))
+    below = F.col("_s") < F.lit(float(threshold))
+    counts = per.groupBy(*groups).agg(
+        F.sum("_n").cast("long").alias("rows"),
+        F.coalesce(F.sum(F.when(flagged, F.col("_pos"))), F.lit(0)).alias("tp"),
+        F.coalesce(F.sum(F.when(flagged, F.col("_neg"))), F.lit(0)).alias("fp"),
+        F.coalesce(F.sum(F.when(below, F.col("_pos"))), F.lit(0)).alias("fn"),
+        F.coalesce(F.sum(F.when(below, F.col("_neg"))), F.lit(0)).alias("tn"),
+        _auc_column().alias("roc_auc"),
+    )
     m = _metric_columns()
-    kpis = _kpi_columns(cost)
-    joined = counts.join(auc, groups, "left")
-    out = joined.select(
+    return counts.select(
         *groups,
-        "rows",
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
         *[F.col("roc_auc") if name == "roc_auc" else m[name] for name in MODEL_METRICS],
-        *kpis.values(),
+        *_kpi_columns(cost).values(),
     )
-    return out if by else out.drop(_ALL)
 
 
 def correct(label: str = "churned", score: str = "churn_probability", threshold: float = THRESHOLD):
