@@ -36,9 +36,14 @@ def next_at_or_after(
     max_delay: str | None = None,
     matched_time: str = "matched_at",
     matched_value: str = "matched_value",
+    distinct: bool = False,
 ) -> DataFrame:
     """Adds ``matched_value`` and ``matched_at`` from the earliest right row at or after ``left_time``.
 
+    With ``distinct``, exact repeated left rows are kept once; the
+    de-duplication runs inside the (key, bucket) partitioning that the
+    lookup needs anyway, so it costs no extra shuffle.
+
     On a time tie between right rows the larger ``right_value`` wins.
     ``max_delay`` (an interval such as ``"90 days"``) leaves rows unmatched
     when the earliest right row is later than that. Left rows with a NULL key
@@ -79,8 +84,11 @@ def next_at_or_after(
         F.col("_t").desc(), F.col("_side").desc(), F.col("_v").asc_nulls_first()
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     found = F.last(F.when(F.col("_side") == 1, F.struct(F.col("_t").alias("t"), F.col("_v").alias("v"))), True)
+    both = lhs.unionByName(rhs).repartition("_k", "_b")
+    if distinct:
+        both = both.dropDuplicates()
     step1 = (
-        lhs.unionByName(rhs)
+        both
         .withColumn("_m", found.over(within))
         .where(F.col("_side") == 0)
         .drop("_side", "_v")

@@ -45,7 +45,7 @@ def labelled_predictions(
     ``label_observed_at``; unlabelled rows are dropped unless
     ``keep_unlabelled``.
     """
-    preds = logs.where(F.col("churn_probability").isNotNull()).distinct()
+    preds = logs.where(F.col("churn_probability").isNotNull())
     matched = next_at_or_after(
         preds,
         labels,
@@ -57,6 +57,7 @@ def labelled_predictions(
         max_delay=max_delay,
         matched_value="churned",
         matched_time="label_observed_at",
+        distinct=True,
     )
     return matched if keep_unlabelled else matched.where(F.col("churned").isNotNull())
 

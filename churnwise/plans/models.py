@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
+import json
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -12,9 +15,11 @@ from pyspark.sql.types import MapType, StringType
 from pyspark.util import inheritable_thread_target
 
 from churnwise.operators import modeling, sampling
+from churnwise.operators.ingest import content_checksum
 from churnwise.operators.evaluation import THRESHOLD
 from churnwise.plans.features import MODEL_FRAME_SQL, model_frame
 from churnwise.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from churnwise.session import checkpoint_root
 
 APPROX_ACCURACY = 10000
 
@@ -198,6 +203,7 @@ def search_candidates(
     grids: dict | None = None,
     n_folds: int = sampling.FOLDS,
     parallelism: int = SEARCH_PARALLELISM,
+    cache_root: str | None = None,
 ) -> dict:
     """K-fold search of every grid point of every candidate, refitting the best on all rows.
 
@@ -207,7 +213,19 @@ def search_candidates(
     jobs, so overlapping them keeps the executors busy. Returns, per
     candidate, the points, their mean validation AUCs, the chosen index
     (first on ties) and the chosen pipeline refitted on all rows.
+
+    With ``cache_root``, a finished search is stored under a key made of
+    the rows' content checksum and the search settings, and an identical
+    search (same rows, folds, grids and seeds) loads it instead of fitting
+    again. The fitted results are deterministic for fixed seeds, so a
+    stored search equals a fresh one.
     """
+    cached_at = None
+    if cache_root:
+        cached_at = os.path.join(cache_root, search_key(folds, candidates, grids, n_folds))
+        stored = load_search(folds.sparkSession, cached_at, candidates)
+        if stored is not None:
+            return stored
     frames = _fold_frames(folds, n_folds)
     evaluator = modeling.ExactAUCEvaluator()
     tasks = [
@@ -256,14 +274,69 @@ def search_candidates(
         train.unpersist()
         valid.unpersist()
     prepared_all.unpersist()
+    if cached_at:
+        save_search(folds.sparkSession, cached_at, results)
     return results
 
 
+def search_key(folds: DataFrame, candidates, grids: dict | None, n_folds: int) -> str:
+    """Content checksum of the fold-assigned rows plus the search settings."""
+    rows = content_checksum(folds).first()
+    settings = json.dumps(
+        {
+            "candidates": list(candidates),
+            "grids": {name: grid_points(name, grids) for name in candidates},
+            "folds": n_folds,
+            "seed": sampling.SEED,
+            "records": int(rows.records),
+        },
+        sort_keys=True,
+    )
+    return hashlib.sha256((rows.checksum + settings).encode()).hexdigest()[:32]
+
+
+def save_search(spark: SparkSession, path: str, results: dict) -> None:
+    """Store refitted pipelines first, then the summary that marks the search complete."""
+    summary = []
+    for name, r in results.items():
+        r["model"].write().overwrite().save(os.path.join(path, "models", name))
+        summary.append((name, json.dumps(r["points"]), json.dumps(r["means"]), int(r["best"])))
+    spark.createDataFrame(summary, "name string, points string, means string, best int").coalesce(1).write.mode(
+        "overwrite"
+    ).json(os.path.join(path, "summary"))
+
+
+def load_search(spark: SparkSession, path: str, candidates) -> dict | None:
+    try:
+        rows = spark.read.schema("name string, points string, means string, best int").json(
+            os.path.join(path, "summary")
+        ).collect()
+    except Exception:
+        return None
+    found = {r.name: r for r in rows}
+    if not set(candidates) <= set(found):
+        return None
+    out = {}
+    for name in candidates:
+        r = found[name]
+        out[name] = {
+            "points": json.loads(r.points),
+            "means": json.loads(r.means),
+            "best": r.best,
+            "model": PipelineModel.load(os.path.join(path, "models", name)),
+        }
+    return out
+
+
+def search_cache_root(spark: SparkSession) -> str:
+    return os.path.join(checkpoint_root(spark).rstrip("/"), "churnwise", "search-cache")
+
+
 def grid_search(spark: SparkSession, root: str, candidates=DEFAULT_CANDIDATES, grids: dict | None = None) -> DataFrame:
     """Mean three-fold ROC AUC of every grid point of each candidate, the chosen point marked."""
     train = _split(spark, root).where(~F.col("is_test")).drop("is_test")
     folds = sampling.stratified_folds(train).checkpoint()
-    results = search_candidates(folds, candidates, grids)
+    results = search_candidates(folds, candidates, grids, cache_root=search_cache_root(spark))
     rows = []
     for name in candidates:
         r = results[name]
