@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.operators.evaluation import roc_auc
+from churnwise.operators.quantiles import exact_quantiles
 from churnwise.operators.sampling import with_balanced_weights
 from churnwise.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
@@ -49,17 +50,28 @@ def _missing(c: str) -> Column:
     return x.isNull() | F.isnan(x.cast("double"))
 
 
+def long_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(feature, value) rows of the non-missing numeric values."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])
+    v = F.col("value")
+    return df.select(F.inline(pairs)).where(v.isNotNull() & ~F.isnan(v))
+
+
 def median_fill_values(df: DataFrame, columns: Sequence[str], approx_accuracy: int | None = None) -> dict:
-    """Exact (or approximate) median of each column's non-missing values, in one aggregate."""
-    aggs = []
-    for i, c in enumerate(columns):
-        value = F.when(~_missing(c), F.col(c).cast("double"))
-        if approx_accuracy is None:
-            aggs.append(F.percentile(value, 0.5).alias(f"m{i}"))
-        else:
-            aggs.append(F.percentile_approx(value, 0.5, approx_accuracy).alias(f"m{i}"))
-    row = df.agg(*aggs).first()
-    return {c: (None if row[f"m{i}"] is None else float(row[f"m{i}"])) for i, c in enumerate(columns)}
+    """Exact (or approximate) median of each column's non-missing values; None without values.
+
+    The exact medians come from distributed order statistics, so no task
+    holds a column's distinct values.
+    """
+    long = long_numeric(df, columns)
+    if approx_accuracy is None:
+        found = exact_quantiles(long, ["feature"], "value", [0.5]).select(
+            "feature", F.element_at("quantiles", 1).alias("m")
+        )
+    else:
+        found = long.groupBy("feature").agg(F.percentile_approx("value", 0.5, approx_accuracy).alias("m"))
+    medians = {r.feature: float(r.m) for r in found.collect()}
+    return {c: medians.get(c) for c in columns}
 
 
 def mode_fill_values(df: DataFrame, columns: Sequence[str]) -> dict:
@@ -106,13 +118,8 @@ class ChurnPreprocessor(Estimator, _PreprocessorParams, DefaultParamsReadable, D
         if owned:
             dataset = dataset.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            first = [
-                F.percentile(F.when(~_missing(c), F.col(c).cast("double")), 0.5).alias(f"med{i}")
-                for i, c in enumerate(numeric)
-            ] + [F.mode(F.col(c), True).alias(f"mode{i}") for i, c in enumerate(categorical)]
-            row = dataset.agg(*first).first()
-            medians = {c: (None if row[f"med{i}"] is None else float(row[f"med{i}"])) for i, c in enumerate(numeric)}
-            modes = {c: row[f"mode{i}"] for i, c in enumerate(categorical)}
+            medians = median_fill_values(dataset, numeric)
+            modes = mode_fill_values(dataset, categorical)
             aggs = []
             for i, c in enumerate(numeric):
                 v = filled_numeric(c, medians[c])

@@ -16,6 +16,7 @@ from pyspark.util import inheritable_thread_target
 
 from churnwise.operators import modeling, sampling
 from churnwise.operators.ingest import content_checksum
+from churnwise.operators.quantiles import exact_quantiles
 from churnwise.operators.evaluation import THRESHOLD
 from churnwise.plans.features import MODEL_FRAME_SQL, model_frame
 from churnwise.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
@@ -61,16 +62,16 @@ def approx_median_impute(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _median_rows(frame: DataFrame, accuracy: int | None) -> DataFrame:
-    aggs = []
-    for i, c in enumerate(NUMERIC_FEATURES):
-        x = F.col(c).cast("double")
-        v = F.when(x.isNotNull() & ~F.isnan(x), x)
-        agg = F.percentile(v, 0.5) if accuracy is None else F.percentile_approx(v, 0.5, accuracy)
-        aggs.append(agg.cast("double").alias(f"m{i}"))
-    rows = F.array(
-        *[F.struct(F.lit(c).alias("feature"), F.col(f"m{i}").alias("fill_value")) for i, c in enumerate(NUMERIC_FEATURES)]
-    )
-    return frame.agg(*aggs).select(F.inline(rows))
+    """One (feature, fill_value) row per numeric input, NULL when it has no value."""
+    long = modeling.long_numeric(frame, NUMERIC_FEATURES)
+    if accuracy is None:
+        found = exact_quantiles(long, ["feature"], "value", [0.5]).select(
+            "feature", F.element_at("quantiles", 1).alias("fill_value")
+        )
+    else:
+        found = long.groupBy("feature").agg(F.percentile_approx("value", 0.5, accuracy).cast("double").alias("fill_value"))
+    names = frame.sparkSession.createDataFrame([(i, c) for i, c in enumerate(NUMERIC_FEATURES)], "ordinal int, feature string")
+    return names.join(found, "feature", "left").orderBy("ordinal").select("feature", "fill_value")
 
 
 def impute_mode(spark: SparkSession, root: str) -> DataFrame:
