@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.operators.evaluation import roc_auc
-from churnwise.operators.quantiles import exact_quantiles
+from churnwise.operators.quantiles import quantiles
 from churnwise.operators.sampling import with_balanced_weights
 from churnwise.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
@@ -65,7 +65,7 @@ def median_fill_values(df: DataFrame, columns: Sequence[str], approx_accuracy: i
     """
     long = long_numeric(df, columns)
     if approx_accuracy is None:
-        found = exact_quantiles(long, ["feature"], "value", [0.5]).select(
+        found = quantiles(long, ["feature"], "value", [0.5]).select(
             "feature", F.element_at("quantiles", 1).alias("m")
         )
     else:

@@ -62,3 +62,39 @@ def exact_quantiles(values: DataFrame, by: Sequence[str], value: str, probs: Seq
         frac = pos - F.floor(pos)
         out.append(F.when(lo == hi, lo).otherwise(lo + (hi - lo) * frac))
     return located.select(*by, F.array(*out).alias("quantiles"), F.col("_m").alias("rows"))
+
+
+# Most distinct values one group may hold in a single task's memory for the
+# in-memory exact percentile; above this the distributed method is used.
+IN_MEMORY_DISTINCT_LIMIT = 1_000_000
+
+
+def quantiles(
+    values: DataFrame,
+    by: Sequence[str],
+    value: str,
+    probs: Sequence[float],
+    in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT,
+) -> DataFrame:
+    """Exact quantiles per group, with the method chosen by a size check.
+
+    A HyperLogLog estimate of the distinct values per group (one cheap,
+    partially aggregated pass) decides: when every group is under
+    ``in_memory_limit``, Spark's exact ``percentile`` keeps a bounded value
+    map per task; otherwise ``exact_quantiles`` finds the order statistics
+    without holding a group in one task. Same columns either way.
+    """
+    by = list(by)
+    v = F.col(value).cast("double")
+    present = values.where(v.isNotNull())
+    widest = (
+        present.groupBy(*by)
+        .agg(F.approx_count_distinct(v, 0.05).alias("_d"))
+        .agg(F.max("_d").alias("_d"))
+        .first()["_d"]
+    )
+    if widest is not None and widest > in_memory_limit:
+        return exact_quantiles(values, by, value, probs)
+    return present.groupBy(*by).agg(
+        F.percentile(v, list(probs)).cast("array<double>").alias("quantiles"), F.count(F.lit(1)).alias("rows")
+    )

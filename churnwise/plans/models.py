@@ -16,7 +16,7 @@ from pyspark.util import inheritable_thread_target
 
 from churnwise.operators import modeling, sampling
 from churnwise.operators.ingest import content_checksum
-from churnwise.operators.quantiles import exact_quantiles
+from churnwise.operators.quantiles import quantiles
 from churnwise.operators.evaluation import THRESHOLD
 from churnwise.plans.features import MODEL_FRAME_SQL, model_frame
 from churnwise.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
@@ -65,7 +65,7 @@ def _median_rows(frame: DataFrame, accuracy: int | None) -> DataFrame:
     """One (feature, fill_value) row per numeric input, NULL when it has no value."""
     long = modeling.long_numeric(frame, NUMERIC_FEATURES)
     if accuracy is None:
-        found = exact_quantiles(long, ["feature"], "value", [0.5]).select(
+        found = quantiles(long, ["feature"], "value", [0.5]).select(
             "feature", F.element_at("quantiles", 1).alias("fill_value")
         )
     else:

@@ -104,3 +104,24 @@ def test_accuracy_numbers_compare_as_doubles(spark):
     assert row.degraded and row.absolute_drop == pytest.approx(0.08)
     row = monitoring.accuracy_from_numbers(0.85, 0.80, spark=spark).first()
     assert not row.degraded
+
+
+def test_distributed_and_in_memory_quantiles_agree(spark):
+    import random
+
+    from churnwise.operators.quantiles import exact_quantiles, quantiles
+
+    rnd = random.Random(11)
+    rows = [("a", float(rnd.randint(0, 40))) for _ in range(500)] + [("b", rnd.random()) for _ in range(333)]
+    rows += [("c", 7.0)] + [("d", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [i / 10 for i in range(11)]
+    dist = {r.g: (r.quantiles, r.rows) for r in exact_quantiles(df, ["g"], "x", probs).collect()}
+    mem = {r.g: (r.quantiles, r.rows) for r in quantiles(df, ["g"], "x", probs).collect()}
+    forced = {r.g: (r.quantiles, r.rows) for r in quantiles(df, ["g"], "x", probs, in_memory_limit=1).collect()}
+    assert set(dist) == set(mem) == set(forced) == {"a", "b", "c"}
+    for g in dist:
+        assert dist[g][1] == mem[g][1]
+        assert dist[g] == forced[g]
+        for x, y in zip(dist[g][0], mem[g][0]):
+            assert x == pytest.approx(y, rel=1e-12, abs=1e-12)
