@@ -21,6 +21,7 @@ from churnwise.operators.evaluation import THRESHOLD
 from churnwise.plans.features import MODEL_FRAME_SQL, model_frame
 from churnwise.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from churnwise.session import checkpoint_root
+from churnwise.sources.attempts import AttemptTable, new_attempt_id
 
 APPROX_ACCURACY = 10000
 
@@ -297,24 +298,26 @@ def search_key(folds: DataFrame, candidates, grids: dict | None, n_folds: int) -
 
 
 def save_search(spark: SparkSession, path: str, results: dict) -> None:
-    """Store refitted pipelines first, then the summary that marks the search complete."""
+    """Store refitted pipelines under a fresh folder, then commit the summary that points to them."""
+    folder = os.path.join(path, "models", new_attempt_id())
     summary = []
     for name, r in results.items():
-        r["model"].write().overwrite().save(os.path.join(path, "models", name))
-        summary.append((name, json.dumps(r["points"]), json.dumps(r["means"]), int(r["best"])))
-    spark.createDataFrame(summary, "name string, points string, means string, best int").coalesce(1).write.mode(
-        "overwrite"
-    ).json(os.path.join(path, "summary"))
+        model_path = os.path.join(folder, name)
+        r["model"].write().save(model_path)
+        summary.append((name, json.dumps(r["points"]), json.dumps(r["means"]), int(r["best"]), model_path))
+    AttemptTable(spark, os.path.join(path, "summary")).write(
+        spark.createDataFrame(summary, SEARCH_SUMMARY).coalesce(1)
+    )
+
+
+SEARCH_SUMMARY = "name string, points string, means string, best int, model_path string"
 
 
 def load_search(spark: SparkSession, path: str, candidates) -> dict | None:
-    try:
-        rows = spark.read.schema("name string, points string, means string, best int").json(
-            os.path.join(path, "summary")
-        ).collect()
-    except Exception:
+    stored = AttemptTable(spark, os.path.join(path, "summary")).read()
+    if stored is None:
         return None
-    found = {r.name: r for r in rows}
+    found = {r.name: r for r in stored.collect()}
     if not set(candidates) <= set(found):
         return None
     out = {}
@@ -324,7 +327,7 @@ def load_search(spark: SparkSession, path: str, candidates) -> dict | None:
             "points": json.loads(r.points),
             "means": json.loads(r.means),
             "best": r.best,
-            "model": PipelineModel.load(os.path.join(path, "models", name)),
+            "model": PipelineModel.load(r.model_path),
         }
     return out
 

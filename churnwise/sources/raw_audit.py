@@ -2,15 +2,16 @@
 
 The loader keeps three tables under its root:
 
-    raw/            (source_file, line_number, raw, loaded_at), partitioned by arrival
-    rejected/       invalid lines with path, line number and text, partitioned by arrival
+    raw/            (source_file, line_number, raw, loaded_at), keyed by arrival
+    rejected/       invalid lines with path, line number and text, keyed by arrival
     loaded_paths/   the paths loaded so far, with the arrival that loaded them
 
-An arrival's rows are written first, replacing only that arrival's own
-partition, and its paths are recorded after. A run stopped at any point
-therefore either left the arrival unrecorded (and a rerun rewrites the same
-partition with the same rows) or fully loaded; rows of recorded paths are
-never rewritten, and a later arrival of a recorded path adds nothing.
+Each is an append-only table of committed attempts (``sources.attempts``).
+An arrival's rows are committed first and its paths after. A run stopped at
+any point therefore either left the arrival's paths unrecorded (a rerun
+commits a new attempt of the same rows, which supersedes the old one) or
+fully loaded; nothing is deleted or rewritten, and a later arrival of a
+recorded path adds nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from churnwise.functions.columns import timestamp_ntz
+from churnwise.sources.attempts import AttemptTable
 from churnwise.sources.landing import load_stamp
 from churnwise.sources.text import is_blank, read_lines
 
@@ -59,11 +61,12 @@ class RawAuditLoader:
         self.root = root.rstrip("/")
         self.pattern = pattern
 
+    def _attempts(self, name: str) -> AttemptTable:
+        return AttemptTable(self.spark, f"{self.root}/{name}", ["arrival"])
+
     def _table(self, name: str, schema: StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        data = StructType([f for f in schema.fields if f.name != "arrival"])
+        return self._attempts(name).read(data)
 
     def loaded_paths(self) -> DataFrame:
         return self._table("loaded_paths", LOADED)
@@ -95,19 +98,13 @@ class RawAuditLoader:
             "line_number",
             F.to_json("_v").alias("raw"),
             timestamp_ntz(loaded_at).alias("loaded_at"),
-            F.lit(arrival).alias("arrival"),
-        )
-        bad = content.where(F.col("_v").isNull()).select(
-            "source_file", "line_number", F.col("value").alias("text"), F.lit(arrival).alias("arrival")
         )
-        writer_opts = {"partitionOverwriteMode": "dynamic"}
-        rows.write.mode("overwrite").options(**writer_opts).partitionBy("arrival").parquet(f"{self.root}/raw")
-        bad.write.mode("overwrite").options(**writer_opts).partitionBy("arrival").parquet(f"{self.root}/rejected")
+        bad = content.where(F.col("_v").isNull()).select("source_file", "line_number", F.col("value").alias("text"))
+        self._attempts("raw").write(rows, {"arrival": arrival})
+        self._attempts("rejected").write(bad, {"arrival": arrival})
         # The paths of one arrival form a file listing: small enough to hold.
         paths = [r.source_file for r in fresh.select("source_file").distinct().collect()]
-        recorded = self.spark.createDataFrame(
-            [(p, None, arrival) for p in paths], LOADED
-        ).withColumn("loaded_at", timestamp_ntz(loaded_at))
-        recorded.write.mode("overwrite").options(**writer_opts).partitionBy("arrival").parquet(
-            f"{self.root}/loaded_paths"
+        recorded = self.spark.createDataFrame([(p,) for p in paths], "source_file string").withColumn(
+            "loaded_at", timestamp_ntz(loaded_at)
         )
+        self._attempts("loaded_paths").write(recorded, {"arrival": arrival})

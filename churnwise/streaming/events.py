@@ -13,9 +13,10 @@ micro-batch:
    time is more than ``lateness`` before the greatest event time of all
    earlier loads; late rows are counted aside.
 
-Everything ``foreachBatch`` writes lands in a ``batch_id`` partition that
-is overwritten when the batch is replayed after a failure, so a resumed run
-neither loses nor repeats rows.
+Everything ``foreachBatch`` writes is a committed attempt keyed by
+``batch_id`` (``sources.attempts``): a batch replayed after a failure writes
+a new attempt that replaces the old one for readers, so a resumed run
+neither loses nor repeats rows, and nothing written is ever deleted.
 """
 
 from __future__ import annotations
@@ -28,16 +29,18 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from churnwise.operators.features import CENSUS_DECLARED_TYPES
 from churnwise.schemas import PRODUCT_EVENTS
+from churnwise.sources.attempts import AttemptTable
 
 # The per-key state function runs in Python workers; shipping this module by
 # value lets it run where the package itself is not installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REDELIVERY_WINDOW = pd.Timedelta(days=7)
+LATE_ROWS = StructType([StructField("loaded_at", PRODUCT_EVENTS["loaded_at"].dataType), StructField("late_rows", LongType())])
 LATENESS_DAYS = 2
 _WATERMARK_COLUMN = "_load_time"
 
@@ -89,6 +92,16 @@ def daily_counts(rows: DataFrame, event_types=CENSUS_DECLARED_TYPES) -> DataFram
     )
 
 
+ENGAGEMENT_PARTS = StructType(
+    [
+        StructField("customer_id", PRODUCT_EVENTS["customer_id"].dataType),
+        StructField("event_date", DateType()),
+        StructField("events", LongType()),
+        *[StructField(t, LongType()) for t in CENSUS_DECLARED_TYPES],
+    ]
+)
+
+
 class EventStream:
     """Clean-events and engagement tables maintained from a stream of event files."""
 
@@ -101,22 +114,25 @@ class EventStream:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _overwrite(self, df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-            self._path(name)
-        )
+    def _table(self, name: str) -> AttemptTable:
+        return AttemptTable(self.spark, self._path(name), ["batch_id"])
+
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        self._table(name).write(df, {"batch_id": batch_id})
+
+    def _read(self, name: str, schema=None) -> DataFrame | None:
+        out = self._table(name).read(schema)
+        return None if out is None else out.withColumn("batch_id", F.col("batch_id").cast("long"))
 
     def _previous_max(self, batch_id: int):
-        try:
-            progress = self.spark.read.parquet(self._path("progress"))
-        except Exception:
+        progress = self._read("progress")
+        if progress is None:
             return None
         return progress.where(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()[0]
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.drop(_WATERMARK_COLUMN).persist()
-        tag = F.lit(batch_id).cast("long").alias("batch_id")
-        self._overwrite(rows.select("*", tag), "clean")
+        self._write(rows, "clean", batch_id)
 
         # Per load: the greatest event time of all earlier loads, this batch's and before.
         loads = rows.groupBy("loaded_at").agg(F.max("event_timestamp").alias("_load_max"))
@@ -132,10 +148,10 @@ class EventStream:
             "_late", F.coalesce(F.col("event_timestamp") < F.col("_threshold"), F.lit(False))
         )
         late = marked.where("_late").groupBy("loaded_at").agg(F.count(F.lit(1)).alias("late_rows"))
-        self._overwrite(late.select("*", tag), "late")
+        self._write(late, "late", batch_id)
         on_time = marked.where(~F.col("_late") & F.col("customer_id").isNotNull() & F.col("event_id").isNotNull())
-        self._overwrite(daily_counts(on_time).select("*", tag), "engagement_parts")
-        self._overwrite(rows.agg(F.max("event_timestamp").alias("max_event_time")).select("*", tag), "progress")
+        self._write(daily_counts(on_time), "engagement_parts", batch_id)
+        self._write(rows.agg(F.max("event_timestamp").alias("max_event_time")), "progress", batch_id)
         rows.unpersist()
 
     def run_available(self) -> None:
@@ -151,12 +167,12 @@ class EventStream:
         query.awaitTermination()
 
     def clean_events(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("clean")).drop("batch_id")
+        return self._read("clean", PRODUCT_EVENTS).drop("batch_id")
 
     def late_rows(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("late")).drop("batch_id")
+        return self._read("late", LATE_ROWS).drop("batch_id")
 
     def engagement(self) -> DataFrame:
-        parts = self.spark.read.parquet(self._path("engagement_parts"))
+        parts = self._read("engagement_parts", ENGAGEMENT_PARTS)
         counts = ["events", *CENSUS_DECLARED_TYPES]
         return parts.groupBy("customer_id", "event_date").agg(*[F.sum(c).cast("long").alias(c) for c in counts])

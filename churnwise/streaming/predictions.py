@@ -14,8 +14,9 @@ lookup of ``operators.asof`` (the earliest label at or after scoring, at
 most ``max_delay`` later; no pairs are formed). Matched predictions are
 written out; those still unmatched once the label stream has moved more
 than ``max_delay`` past their scoring time are released as unlabelled; the
-rest stay pending. All writes go to ``batch_id`` partitions that a replayed
-batch overwrites.
+rest stay pending. Every write is a committed attempt keyed by
+``batch_id`` (``sources.attempts``), so a replayed batch supersedes its
+earlier attempt without deleting anything.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from churnwise.operators.asof import next_at_or_after
 from churnwise.operators.evaluation import THRESHOLD, correct
 from churnwise.schemas import CHURN_LABELS, PREDICTION_LOGS
+from churnwise.sources.attempts import AttemptTable
 
 WINDOW = "1 hour"
 WATERMARK_DELAY = "1 hour"
@@ -131,17 +133,14 @@ class LabelAccuracyStream:
         self.root = root.rstrip("/")
         self.max_delay_days = max_delay_days
 
-    def _overwrite(self, df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-            f"{self.root}/{name}"
-        )
+    def _table(self, name: str) -> AttemptTable:
+        return AttemptTable(self.spark, f"{self.root}/{name}", ["batch_id"])
+
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        self._table(name).write(df, {"batch_id": batch_id})
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        full = StructType(schema.fields + [StructField("batch_id", IntegerType())])
-        try:
-            return self.spark.read.schema(full).parquet(f"{self.root}/{name}")
-        except Exception:
-            return self.spark.createDataFrame([], full)
+        return self._table(name).read(schema).withColumn("batch_id", F.col("batch_id").cast("int"))
 
     def _clock(self) -> DataFrame:
         return self._read("label_clock", StructType([StructField("max_label_time", TimestampNTZType())]))
@@ -170,7 +169,6 @@ class LabelAccuracyStream:
             candidates, labels, "customer_id", "scored_at", "label_observed_at", "churned",
             max_delay=f"{self.max_delay_days} days", matched_value="churned", matched_time="label_observed_at",
         ).persist()
-        tag = F.lit(batch_id).alias("batch_id")
         clock = labels.agg(F.max("label_observed_at")).first()[0]
         clocks = [c for c in (clock, previous_clock) if c is not None]
         label_clock = max(clocks) if clocks else None
@@ -185,10 +183,10 @@ class LabelAccuracyStream:
             *pred_cols, F.lit(None).cast("int").alias("churned"), F.lit(None).cast("timestamp_ntz").alias("label_observed_at")
         )
         done = matched.where(F.col("churned").isNotNull()).unionByName(released)
-        self._overwrite(done.select("*", tag), "resolved")
-        self._overwrite(unmatched.where(~expired).select("*", tag), "pending")
+        self._write(done, "resolved", batch_id)
+        self._write(unmatched.where(~expired), "pending", batch_id)
         clock_row = self.spark.createDataFrame([(label_clock,)], "max_label_time timestamp_ntz")
-        self._overwrite(clock_row.select("*", tag), "label_clock")
+        self._write(clock_row, "label_clock", batch_id)
         matched.unpersist()
         rows.unpersist()
 

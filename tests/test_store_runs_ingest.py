@@ -112,3 +112,16 @@ def test_point_in_time_prefers_latest_time_then_batch(spark):
     writes = spark.createDataFrame(rows, FEATURE_STORE_WRITES)
     got = store.point_in_time(writes, "2024-04-01 00:00:00").first()
     assert (got.monthly_recurring_revenue, got.write_batch) == (2.0, 2)
+
+
+def test_attempt_table_reads_latest_committed_attempt(spark, tmp_dir):
+    from churnwise.sources.attempts import AttemptTable
+
+    table = AttemptTable(spark, f"{tmp_dir}/t", ["batch_id"])
+    assert table.read() is None
+    table.write(spark.createDataFrame([(1,), (2,)], "v int"), {"batch_id": 0})
+    table.write(spark.createDataFrame([(3,)], "v int"), {"batch_id": 1})
+    table.write(spark.createDataFrame([(4,)], "v int"), {"batch_id": 1})
+    table.write(spark.createDataFrame([], "v int"), {"batch_id": 2})
+    got = sorted((r.batch_id, r.v) for r in table.read().collect())
+    assert got == [("0", 1), ("0", 2), ("1", 4)]
