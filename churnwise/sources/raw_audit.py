@@ -84,9 +84,13 @@ class RawAuditLoader:
 
         ``source_column`` names a partition column of the folder layout that
         holds each file's logical path; without it the file path itself is
-        used. Only whole-path matches of the pattern are loaded.
+        used. Only whole-path matches of the pattern are loaded. An arrival
+        whose paths are already recorded is finished and is skipped.
         """
         arrival = load_stamp(loaded_at)
+        done = self._attempts("loaded_paths").commits()
+        if done is not None and done.where(F.col("arrival") == arrival).limit(1).count() > 0:
+            return
         lines = read_lines(self.spark, files)
         path = F.col(source_column) if source_column else F.col("file_path")
         lines = lines.select(path.alias("source_file"), "line_number", "value")
