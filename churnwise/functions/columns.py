@@ -83,3 +83,15 @@ def join_null_safe(left, right, keys, how: str = "inner"):
     joined = lhs.join(rhs, cond, how)
     rest = [c for c in right.columns if c not in set(keys)]
     return joined.select(*[F.col(f"_l.{c}") for c in left.columns], *[F.col(f"_r.{c}") for c in rest])
+
+
+def utc_instant(c: str | Column) -> Column:
+    """A zone-less wall time as the instant it names in UTC, whatever the session time zone.
+
+    Event-time watermarks and windows need instants; building them from the
+    wall-time fields keeps windows on the hour in every session zone.
+    """
+    t = col(c)
+    return F.make_timestamp(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.extract(F.lit("SECOND"), t), F.lit("UTC")
+    )

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from churnwise.functions.columns import utc_instant
 from churnwise.operators.features import CENSUS_DECLARED_TYPES
 from churnwise.schemas import PRODUCT_EVENTS
 from churnwise.sources.attempts import AttemptTable
@@ -70,7 +71,7 @@ def _keep_first_deliveries(key, batches: Iterator[pd.DataFrame], state: GroupSta
 
 def kept_events(events: DataFrame) -> DataFrame:
     """The stream without redeliveries (see module docs); keeps every row without an id."""
-    timed = events.withColumn(_WATERMARK_COLUMN, F.col("loaded_at").cast("timestamp")).withWatermark(
+    timed = events.withColumn(_WATERMARK_COLUMN, utc_instant("loaded_at")).withWatermark(
         _WATERMARK_COLUMN, "1 day"
     )
     out_schema = StructType(PRODUCT_EVENTS.fields + [StructField(_WATERMARK_COLUMN, timed.schema[_WATERMARK_COLUMN].dataType)])

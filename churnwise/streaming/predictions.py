@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
+from churnwise.functions.columns import utc_instant
 from churnwise.operators.asof import next_at_or_after
 from churnwise.operators.evaluation import THRESHOLD, correct
 from churnwise.schemas import CHURN_LABELS, PREDICTION_LOGS
@@ -36,8 +37,14 @@ MAX_LABEL_DELAY_DAYS = 90
 
 
 def hourly_stats(rows: DataFrame, time_col: str) -> DataFrame:
+    """Requests, mean score and flagged share per hour window, model and version.
+
+    ``window_start`` is the hour of ``scored_at`` itself (zone-less), so it
+    reads the same in every session time zone.
+    """
     p = F.col("churn_probability")
     return rows.groupBy(F.window(time_col, WINDOW).alias("w"), "model_name", "model_version").agg(
+        F.min(F.date_trunc("hour", F.col("scored_at"))).alias("window_start"),
         F.count(F.lit(1)).alias("requests"),
         F.avg(p).alias("mean_probability"),
         F.avg(F.when(p.isNotNull(), (p >= F.lit(THRESHOLD)).cast("double"))).alias("flagged_share"),
@@ -46,7 +53,7 @@ def hourly_stats(rows: DataFrame, time_col: str) -> DataFrame:
 
 def _window_rows(stats: DataFrame) -> DataFrame:
     return stats.select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+        F.col("window_start").cast("timestamp_ntz").alias("window_start"),
         "model_name",
         "model_version",
         "requests",
@@ -64,7 +71,7 @@ class PredictionMonitorStream:
 
     def run_available(self) -> None:
         logs = self.spark.readStream.schema(PREDICTION_LOGS).parquet(self.source)
-        timed = logs.withColumn("_t", F.col("scored_at").cast("timestamp")).withWatermark("_t", WATERMARK_DELAY)
+        timed = logs.withColumn("_t", utc_instant("scored_at")).withWatermark("_t", WATERMARK_DELAY)
         first_seen = timed.dropDuplicates(["request_id", "_t"])
         query = (
             _window_rows(hourly_stats(first_seen, "_t"))
@@ -85,10 +92,11 @@ class PredictionMonitorStream:
         """Emitted windows plus those still open at the end of the input."""
         emitted = self.emitted_windows()
         logs = self.spark.read.schema(PREDICTION_LOGS).parquet(self.source)
+        logs = logs.withColumn("_t", utc_instant("scored_at"))
         if self.watermark:
-            cutoff = F.date_trunc("hour", F.lit(self.watermark).cast("timestamp")).cast("timestamp_ntz")
-            logs = logs.where(F.col("scored_at") >= cutoff)
-        rest = _window_rows(hourly_stats(logs.dropDuplicates(["request_id", "scored_at"]), "scored_at"))
+            cutoff = F.date_trunc("hour", F.to_timestamp(F.lit(self.watermark)))
+            logs = logs.where(F.col("_t") >= cutoff)
+        rest = _window_rows(hourly_stats(logs.dropDuplicates(["request_id", "scored_at"]), "_t"))
         open_windows = rest.join(emitted.select("window_start", "model_name", "model_version"),
                                  ["window_start", "model_name", "model_version"], "left_anti")
         return emitted.unionByName(open_windows)
