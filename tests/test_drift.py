@@ -125,3 +125,28 @@ def test_distributed_and_in_memory_quantiles_agree(spark):
         assert dist[g] == forced[g]
         for x, y in zip(dist[g][0], mem[g][0]):
             assert x == pytest.approx(y, rel=1e-12, abs=1e-12)
+
+
+def test_drift_trend_equals_pairwise_drift(spark, odd):
+    import datetime as dt
+
+    from churnwise.sources.tables import read_table
+
+    trend = plans.drift_trend(spark, odd)
+    table = read_table(spark, odd, "scored_snapshots")
+    first = table.agg({"snapshot_date": "min"}).first()[0]
+    dates = sorted({r.snapshot_date for r in trend.select("snapshot_date").collect()})
+    assert first not in dates and len(dates) >= 1
+    got = {(r.snapshot_date, r.feature): r for r in trend.collect()}
+    for d in (dates[0], dates[-1]):
+        pair = ops.feature_drift(
+            table.where(table.snapshot_date == first), table.where(table.snapshot_date == d), plans.NUMERIC_FEATURES
+        )
+        for r in pair.collect():
+            g = got[(d, r.feature)]
+            assert g.out_of_range == r.out_of_range and g.drifted == r.drifted
+            if r.psi is None:
+                assert g.psi is None
+            else:
+                assert g.psi == pytest.approx(r.psi, rel=1e-9, abs=1e-9)
+    assert isinstance(dates[0], dt.date)
