@@ -382,7 +382,7 @@ def batch_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _missing_sql(c: str) -> str:
-    return f"({c} IS NULL OR isnan(CAST({c} AS DOUBLE)))"
+    return f"({c} IS NULL OR NOT (isfinite(CAST({c} AS DOUBLE)) OR isinf(CAST({c} AS DOUBLE))))"
 
 
 _MF_SQL = f"WITH mf AS ({MODEL_FRAME_SQL})"

@@ -55,7 +55,7 @@ FROM (
     SELECT 'plan_type', count(*) FILTER (WHERE plan_type IS NULL) FROM customers
     UNION ALL
     SELECT 'monthly_recurring_revenue',
-        count(*) FILTER (WHERE monthly_recurring_revenue IS NULL OR isnan(monthly_recurring_revenue))
+        count(*) FILTER (WHERE monthly_recurring_revenue IS NULL OR NOT (isfinite(monthly_recurring_revenue) OR isinf(monthly_recurring_revenue)))
     FROM customers)
 """
 
@@ -79,7 +79,7 @@ DQ_NUMERIC_RANGE_SQL = """
 SELECT 'numeric_range' AS check_name, 'monthly_recurring_revenue' AS column_name,
     below_minimum, above_maximum, below_minimum = 0 AND above_maximum = 0 AS passed
 FROM (
-    SELECT count(*) FILTER (WHERE monthly_recurring_revenue < 0 AND NOT isnan(monthly_recurring_revenue))
+    SELECT count(*) FILTER (WHERE monthly_recurring_revenue < 0 AND (isfinite(monthly_recurring_revenue) OR isinf(monthly_recurring_revenue)))
             AS below_minimum,
         CAST(0 AS BIGINT) AS above_maximum
     FROM customers)
@@ -91,11 +91,11 @@ WITH s AS (
         count(*) FILTER (WHERE customer_id IS NULL) AS m_id,
         count(*) FILTER (WHERE signup_date IS NULL) AS m_signup,
         count(*) FILTER (WHERE plan_type IS NULL) AS m_plan,
-        count(*) FILTER (WHERE monthly_recurring_revenue IS NULL OR isnan(monthly_recurring_revenue)) AS m_mrr,
+        count(*) FILTER (WHERE monthly_recurring_revenue IS NULL OR NOT (isfinite(monthly_recurring_revenue) OR isinf(monthly_recurring_revenue))) AS m_mrr,
         count(*) - count(DISTINCT customer_id)
             - CASE WHEN count(*) FILTER (WHERE customer_id IS NULL) > 0 THEN 1 ELSE 0 END AS dups,
         count(DISTINCT plan_type) FILTER (WHERE plan_type NOT IN ('basic', 'pro', 'enterprise')) AS unexpected,
-        count(*) FILTER (WHERE monthly_recurring_revenue < 0 AND NOT isnan(monthly_recurring_revenue)) AS below
+        count(*) FILTER (WHERE monthly_recurring_revenue < 0 AND (isfinite(monthly_recurring_revenue) OR isinf(monthly_recurring_revenue))) AS below
     FROM customers),
 r AS (
     SELECT 'not_null' AS check_name, 'customer_id' AS column_name, m_id AS failures,

@@ -22,7 +22,7 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 SELECT_CHAMPION_SQL = """
 WITH r AS (
     SELECT *, metrics['roc_auc'] AS m,
-        metrics['roc_auc'] IS NOT NULL AND NOT isnan(metrics['roc_auc']) AS usable
+        metrics['roc_auc'] IS NOT NULL AND (isfinite(metrics['roc_auc']) OR isinf(metrics['roc_auc'])) AS usable
     FROM model_runs),
 ranked AS (
     SELECT *, row_number() OVER (
@@ -43,7 +43,7 @@ _METRIC_NAMES = (
 
 MODEL_LEADERBOARD_SQL = f"""
 WITH r AS (
-    SELECT *, metrics['roc_auc'] IS NOT NULL AND NOT isnan(metrics['roc_auc']) AS usable FROM model_runs)
+    SELECT *, metrics['roc_auc'] IS NOT NULL AND (isfinite(metrics['roc_auc']) OR isinf(metrics['roc_auc'])) AS usable FROM model_runs)
 SELECT experiment_id,
     CAST(row_number() OVER (
         PARTITION BY experiment_id

@@ -14,6 +14,7 @@ CASES = [
     ("drift_by_segment", plans.drift_by_segment, plans.DRIFT_BY_SEGMENT_SQL),
     ("prediction_shift", plans.prediction_shift, plans.PREDICTION_SHIFT_SQL),
     ("retraining_decision", plans.retraining_decision, plans.RETRAINING_DECISION_SQL),
+    ("drift_trend", plans.drift_trend, plans.DRIFT_TREND_SQL),
 ]
 
 
