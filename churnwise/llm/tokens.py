@@ -1,9 +1,10 @@
 """Fast exact encoding with public tokenizers.
 
 No token of these tokenizers reaches over a space into the next word, so a
-text's ids are those of its parts, cut before each space. Each part is
-encoded once by the tokenizers library and kept; a text with a run of white
-space that could be cut differently is encoded whole.
+text's ids are those of its parts, cut before each space, and before a stop or
+comma behind a letter or digit. The tokenizers library encodes each part, and
+parts that come again soon are remembered. A text with a run of white space
+that could be cut differently is encoded whole.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ import os
 import re
 from array import array
 
-_UNSAFE_CUT = re.compile(r"\s \s|\s \Z|\0")
-#: Parts kept at most by one Python process, and text encoded at once.
-KNOWN_PARTS, BATCH_BYTES = 300_000, 1 << 20
+#: A space behind white space and before more of it, or at the end.
+_UNSAFE_CUT = re.compile(r" (?<=\s )(?=\s|\Z)")
+_STOP = re.compile(r"[.,](?<=[^\W_][.,])")
+#: Parts in each of the two generations that one Python process remembers.
+KNOWN_PARTS = 200_000
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -34,19 +37,23 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text. Special tokens spelled out in a text are ordinary text."""
-        cut = [[text] if _UNSAFE_CUT.search(text) else text.replace(" ", "\0 ").split("\0") for text in texts]
-        known = self.known
-        missing = list({part for parts in cut for part in parts if part not in known})
-        found = dict(zip(missing, self._library(missing), strict=True))
-        if len(known) + len(found) > KNOWN_PARTS:
-            known = {part: known[part] for parts in cut for part in parts if part in known}
-        known.update(found)
-        ids = [b"".join([known[part] for part in parts]) for parts in cut]
-        self.known = known if len(known) <= KNOWN_PARTS else {}
-        return ids
+        cut = [
+            [text] if "\0" in text or _UNSAFE_CUT.search(text) else _STOP.sub("\0\\g<0>", text.replace(" ", "\0 ")).split("\0")
+            for text in texts
+        ]
+        wanted = set().union(*cut).difference(self.known)
+        if len(self.known) + len(wanted) > KNOWN_PARTS:
+            self.known, self.older = {}, self.known
+            wanted = set().union(*cut)
+        again = wanted.intersection(self.older)
+        self.known.update((part, self.older[part]) for part in again)
+        missing = list(wanted - again)
+        self.known.update(zip(missing, self._library(missing), strict=True))
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
 
     def _library(self, parts: list[str]) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
