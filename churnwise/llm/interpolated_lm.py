@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.common import fold, materialise, read_columns, utf8
 
-BLOCK_DOCUMENTS = 2000
+BLOCK_DOCUMENTS = 2500
 #: Buckets of context frequency, by powers of two, and steps of the estimates' ratio per unit of its logarithm.
 BUCKETS, STEPS, LEVELS = 16, 64, 4096
 ROUNDS = 60
-_END = np.uint64(xxhash.xxh64_intdigest(b"\n"))  # no word has a line end
+#: Hashes keep 56 bits, so that neighbours in a sorted block differ by five bytes.
+_HASH = np.uint64((1 << 56) - 1)
+_END = np.uint64(xxhash.xxh64_intdigest(b"\n")) & _HASH  # no word has a line end
 #: What a document's counts serve for: nothing, estimates, or estimates and the learning of weights.
 UNSEEN, COUNTED, DELETED = 0, 1, 2
 
@@ -57,12 +59,12 @@ def block_grams(texts: list[bytes], roles: np.ndarray) -> tuple[Grams, Grams, np
     hashes = np.full(sizes.sum(), _END, np.uint64)
     inside = np.ones(len(hashes), bool)
     inside[np.cumsum(sizes) - 1] = False
-    hashes[inside] = np.fromiter((digest(word) for own in words for word in own), np.uint64, len(hashes) - len(sizes))
+    hashes[inside] = np.fromiter((digest(word) for own in words for word in own), np.uint64, len(hashes) - len(sizes)) & _HASH
     context = np.concatenate([[_END], hashes[:-1]]) if len(hashes) else hashes
     pairs = (context ^ (context >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + hashes
     pairs = (pairs ^ (pairs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     role = np.repeat(roles, sizes)
-    return _distinct(hashes, role), _distinct(pairs ^ (pairs >> np.uint64(32)), role), sizes
+    return _distinct(hashes, role), _distinct((pairs ^ (pairs >> np.uint64(32))) & _HASH, role), sizes
 
 
 def _packed(*arrays: np.ndarray) -> bytes:
@@ -89,7 +91,7 @@ def _long(data: bytes) -> np.ndarray:
 
 def _bounds(keys: np.ndarray, bits: int) -> np.ndarray:
     """Where each of the ``2 ** bits`` equal ranges of hashes begins and ends in ``keys``."""
-    edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(56 - bits)
     return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
 
@@ -114,15 +116,16 @@ _ANSWERED = pa.schema([("block", pa.int64()), ("part", pa.int64()), ("counts", p
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """Total counts for every block that asked, and a mark at the first block that has a known n-gram."""
+    """The other blocks' counts for every block that asked, and a mark at the first block that has a known n-gram."""
     keys = [_long(x) for x in table["keys"].to_pylist()]
     counts = np.concatenate([_unpacked(x, 2) for x in table["counts"].to_pylist()], axis=1)
     distinct, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
     total = np.stack([np.bincount(at, weights=x, minlength=len(distinct)).astype(np.int64) for x in counts])
     mark = np.zeros(len(at), np.int64)
     mark[first] = total.sum(axis=0) > 0
+    others = total[:, at] - counts
     ends = np.cumsum([len(x) for x in keys])
-    answers = [_packed(*total[:, at[b - len(x) : b]], mark[b - len(x) : b]) for x, b in zip(keys, ends, strict=True)]
+    answers = [_packed(*others[:, b - len(x) : b], mark[b - len(x) : b]) for x, b in zip(keys, ends, strict=True)]
     return pa.table([table["block"], table["part"], pa.array(answers, pa.binary())], schema=_ANSWERED)
 
 
@@ -150,10 +153,11 @@ def _measure(docs: pa.Table, answers: pa.Table) -> pa.Table:
     *grams, sizes = block_grams(utf8(docs["text"].combine_chunks()), roles)
     parts = sorted(zip(answers["part"].to_pylist(), answers["counts"].to_pylist(), strict=True))
     counts = np.concatenate([_unpacked(x, 3) for _, x in parts], axis=1)
-    words, pairs = counts[:, : len(grams[0].keys)], counts[:, len(grams[0].keys) :]
-    new_words = int(words[2].sum())
-    word, pair = words[:2, grams[0].at], pairs[:2, grams[1].at]
-    end = words[:2, np.searchsorted(grams[0].keys, _END)]
+    new_words = int(counts[2, : len(grams[0].keys)].sum())
+    words, pairs = np.split(counts[:2], [len(grams[0].keys)], axis=1)
+    words, pairs = (x + [own.counted, own.deleted] for x, own in zip((words, pairs), grams, strict=True))
+    word, pair = words[:, grams[0].at], pairs[:, grams[1].at]
+    end = words[:, np.searchsorted(grams[0].keys, _END)]
     context = np.concatenate([end[:, None], word[:, :-1]], axis=1)
     codes = ratio_codes(pair.sum(axis=0), context.sum(axis=0), word.sum(axis=0))
     held = ratio_codes(pair[0], context[0], word[0])
