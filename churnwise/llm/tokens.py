@@ -14,11 +14,15 @@ import os
 import re
 from array import array
 
+import numpy as np
+
 #: A space behind white space and before more of it, or at the end.
 _UNSAFE_CUT = re.compile(r" (?<=\s )(?=\s|\Z)")
 _STOP = re.compile(r"[.,](?<=[^\W_][.,])")
+#: Plain words, which are one word to either kind of tokenizer, and how many of them are encoded together.
+_PLAIN, TOGETHER = re.compile(r" [A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+"), 512
 #: Parts in each of the two generations that one Python process remembers.
-KNOWN_PARTS = 200_000
+KNOWN_PARTS = 300_000
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -36,11 +40,18 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.lowers = "Lowercase()" in str(self.tokenizer.normalizer)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.marks_ends = any(token.endswith("</w>") for token in vocabulary)
+        self.edges = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.edges[[at for token, at in vocabulary.items() if (token[-4:] == "</w>" if self.marks_ends else token[0] == "\u0120")]] = True
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text. Special tokens spelled out in a text are ordinary text."""
+        if self.lowers:  # fewer different parts; beyond ASCII the library's own lower case may differ
+            texts = [text.lower() if text.isascii() else text for text in texts]
         cut = [
             [text] if "\0" in text or _UNSAFE_CUT.search(text) else _STOP.sub("\0\\g<0>", text.replace(" ", "\0 ")).split("\0")
             for text in texts
@@ -51,12 +62,24 @@ class Encoder:
             wanted = set().union(*cut)
         again = wanted.intersection(self.older)
         self.known.update((part, self.older[part]) for part in again)
-        missing = list(wanted - again)
-        self.known.update(zip(missing, self._library(missing), strict=True))
+        self.known.update(self._library(wanted - again))
         return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
 
-    def _library(self, parts: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+    def _library(self, parts: set[str]) -> dict[str, bytes]:
+        """The ids of each part. Plain words go through the library together, and their first or last tokens part them."""
+        plain, found = [part for part in parts if _PLAIN.fullmatch(part)], {}
+        for first in range(0, len(plain), TOGETHER):
+            words = plain[first : first + TOGETHER]
+            ids = np.array(self.tokenizer.encode("".join(words), add_special_tokens=False).ids, "<u4")
+            edges = np.flatnonzero(self.edges[ids]) + self.marks_ends
+            edges = np.append(0, edges) if self.marks_ends else np.append(edges, len(ids))
+            if len(edges) == len(words) + 1:
+                data, cuts = ids.tobytes(), (4 * edges).tolist()
+                found.update(zip(words, [data[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
+        rest = [part for part in parts if part not in found]
+        encoded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        found.update((part, array("I", x.ids).tobytes()) for part, x in zip(rest, encoded, strict=True))
+        return found
 
 
 @functools.lru_cache(maxsize=2)
