@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
 
+#: ISO text that keeps every digit of a timestamp.
+TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -68,7 +72,7 @@ def sorted_struct_json(columns: list[str]) -> Column:
     """A row as JSON text with keys in sorted order and NULLs kept as JSON null."""
     return F.to_json(
         F.struct(*[F.col(c) for c in sorted(columns)]),
-        {"ignoreNullFields": "false"},
+        {"ignoreNullFields": "false", "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT},
     )
 
 

@@ -184,9 +184,19 @@ class ChurnPreprocessorModel(Model, _PreprocessorParams, DefaultParamsReadable,
         return dataset.withColumn(self.getOrDefault(self.outputCol), array_to_vector(self.feature_array()))
 
 
+ROWS_PER_PARTITION = 50_000
+
+
 def _labelled(dataset: DataFrame, label: str) -> DataFrame:
-    """Rows with a known label: the only ones a classifier can learn from."""
-    return dataset.where(F.col(label).isNotNull())
+    """Rows with a known label, the only ones a classifier can learn from, in a layout of their own.
+
+    Fits sample and sum by partition. The rows are therefore dealt out by their
+    content into a number of partitions that depends on their count, and
+    sorted, so equal rows give equal models however they were stored.
+    """
+    rows = dataset.where(F.col(label).isNotNull()).withColumn("_place", F.xxhash64(*dataset.columns))
+    parts = 1 + rows.count() // ROWS_PER_PARTITION
+    return rows.repartition(parts, "_place").sortWithinPartitions("_place").drop("_place")
 
 
 class _CandidateParams(Params):

@@ -7,9 +7,10 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from churnwise.functions.columns import TIMESTAMP_NTZ_FORMAT
+
 # Object-store schemes accepted by the object reader, and the Hadoop scheme each maps to.
 OBJECT_SCHEMES = {"s3": "s3a", "s3a": "s3a", "file": "file"}
-TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 class UnsupportedSourceError(ValueError):
@@ -76,6 +77,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
         .mode("errorifexists")
         .csv(path)

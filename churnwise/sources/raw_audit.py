@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from churnwise.functions.columns import timestamp_ntz
 from churnwise.sources.attempts import AttemptTable
+from churnwise.sources.jsonl import is_object
 from churnwise.sources.landing import load_stamp
 from churnwise.sources.text import is_blank, read_lines
 
@@ -84,19 +85,23 @@ class RawAuditLoader:
 
         ``source_column`` names a partition column of the folder layout that
         holds each file's logical path; without it the file path itself is
-        used. Only whole-path matches of the pattern are loaded. An arrival
-        whose paths are already recorded is finished and is skipped.
+        used. Only whole-path matches of the pattern are loaded, and only
+        paths not recorded before. They name the arrival together with its
+        time: a stopped call leaves the same paths to load and replaces its own
+        rows, while another call within the second adds to them.
         """
-        arrival = load_stamp(loaded_at)
-        done = self._attempts("loaded_paths").commits()
-        if done is not None and done.where(F.col("arrival") == arrival).limit(1).count() > 0:
-            return
         lines = read_lines(self.spark, files)
         path = F.col(source_column) if source_column else F.col("file_path")
         lines = lines.select(path.alias("source_file"), "line_number", "value")
         matching = lines.where(F.col("source_file").rlike(f"^(?:{self.pattern})$"))
         fresh = matching.join(self.loaded_paths().select("source_file").distinct(), "source_file", "left_anti")
-        content = fresh.where(~is_blank(F.col("value"))).withColumn("_v", F.try_parse_json("value"))
+        paths = fresh.select("source_file").distinct()
+        count, digest = paths.agg(F.count("*"), F.sum(F.xxhash64("source_file").cast("decimal(38,0)"))).first()
+        if not count:
+            return
+        arrival = f"{load_stamp(loaded_at)}-{count}-{digest}"
+        parsed = F.when(is_object(F.col("value")), F.try_parse_json("value"))
+        content = fresh.where(~is_blank(F.col("value"))).withColumn("_v", parsed)
         rows = content.where(F.col("_v").isNotNull()).select(
             "source_file",
             "line_number",
@@ -106,9 +111,5 @@ class RawAuditLoader:
         bad = content.where(F.col("_v").isNull()).select("source_file", "line_number", F.col("value").alias("text"))
         self._attempts("raw").write(rows, {"arrival": arrival})
         self._attempts("rejected").write(bad, {"arrival": arrival})
-        # The paths of one arrival form a file listing: small enough to hold.
-        paths = [r.source_file for r in fresh.select("source_file").distinct().collect()]
-        recorded = self.spark.createDataFrame([(p,) for p in paths], "source_file string").withColumn(
-            "loaded_at", timestamp_ntz(loaded_at)
-        )
+        recorded = paths.withColumn("loaded_at", timestamp_ntz(loaded_at))
         self._attempts("loaded_paths").write(recorded, {"arrival": arrival})

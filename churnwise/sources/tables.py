@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.schemas import TABLES
 
 
+def nothing_written(error: AnalysisException) -> bool:
+    """Whether a read failed only because its path has no data yet; any other fault must surface."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
