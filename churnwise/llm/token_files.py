@@ -36,17 +36,18 @@ _BLOCK = (
 def pack_words(ids: np.ndarray) -> tuple[bytes, bytes]:
     """Unsigned 64-bit ids as Simple-8b words and the raw values of escapes."""
     ids = ids.astype(np.uint64)
-    choice = np.zeros(len(ids), np.int64)  # the first selector whose count of ids from here on all fit
+    choice = np.zeros(len(ids), np.int8)  # the first selector whose count of ids from here on all fit
+    places = np.arange(len(ids), dtype=np.int32)
     for selector in range(len(COUNTS) - 1, 0, -1):
-        wide = np.flatnonzero(ids >> np.uint64(WIDTHS[selector]))
-        next_wide = np.append(wide, len(ids))[np.searchsorted(wide, np.arange(len(ids)))] if len(wide) else len(ids)
-        choice[next_wide - np.arange(len(ids)) >= COUNTS[selector]] = selector
+        wide = np.where(ids >> np.uint64(WIDTHS[selector]), places, np.int32(len(ids)))
+        next_wide = np.minimum.accumulate(wide[::-1])[::-1]
+        choice[next_wide - places >= COUNTS[selector]] = selector
     starts, at, steps = [], 0, COUNTS[choice].tolist()
     while at < len(steps):
         starts.append(at)
         at += steps[at]
     starts = np.array(starts, np.int64)
-    chosen = choice[starts]
+    chosen = choice[starts].astype(np.int64)
     words = chosen.astype(np.uint64) << np.uint64(60)
     for selector in range(1, len(COUNTS)):
         own = np.flatnonzero(chosen == selector)
