@@ -36,12 +36,15 @@ _BLOCK = (
 def pack_words(ids: np.ndarray) -> tuple[bytes, bytes]:
     """Unsigned 64-bit ids as Simple-8b words and the raw values of escapes."""
     ids = ids.astype(np.uint64)
-    choice = np.zeros(len(ids), np.int8)  # the first selector whose count of ids from here on all fit
-    places = np.arange(len(ids), dtype=np.int32)
+    choice = np.zeros(len(ids), np.int8)  # the selector of most ids that all fit from here on
+    widest, reach = np.frexp(ids.astype(np.float64))[1].astype(np.uint8), 1  # bits of the widest of the next ``reach`` ids
     for selector in range(len(COUNTS) - 1, 0, -1):
-        wide = np.where(ids >> np.uint64(WIDTHS[selector]), places, np.int32(len(ids)))
-        next_wide = np.minimum.accumulate(wide[::-1])[::-1]
-        choice[next_wide - places >= COUNTS[selector]] = selector
+        more = int(COUNTS[selector]) - reach
+        if more:
+            ahead = np.full(len(ids), 255, np.uint8)
+            ahead[: max(len(ids) - more, 0)] = widest[more:]
+            widest, reach = np.maximum(widest, ahead), reach + more
+        choice[widest <= WIDTHS[selector]] = selector
     starts, at, steps = [], 0, COUNTS[choice].tolist()
     while at < len(steps):
         starts.append(at)
