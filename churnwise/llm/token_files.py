@@ -25,8 +25,8 @@ TOKENIZER, END_ID = "byte_bpe_50k.json", 0
 #: Ids in a word for each selector; 0 is the escape.
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([60, *(60 // COUNTS[1:])])
-#: Text that is encoded into one block, in characters.
-BLOCK_CHARS = 1 << 20
+#: Text that is encoded into one block, in characters, and rows that a task holds as Python text at once.
+BLOCK_CHARS, BATCH_ROWS = 1 << 20, 1000
 _BLOCK = (
     "shard int, block int, first_id bigint, n_ids bigint, words binary, escapes binary, "
     "doc_ids array<bigint>, doc_sizes array<bigint>"
@@ -88,7 +88,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(shared.value).encode, end_id.to_bytes(4, "little")
         shard, block, first_id = TaskContext.get().partitionId(), 0, 0
-        for batch in batches:
+        for batch in (whole.slice(at, BATCH_ROWS) for whole in batches for at in range(0, whole.num_rows, BATCH_ROWS)):
             keys, texts = batch.column(0).to_pylist(), [x or "" for x in batch.column(1).to_pylist()]
             for first, last in slices(texts, BLOCK_CHARS):
                 own = [ids + end for ids in encode(texts[first:last])]
