@@ -21,22 +21,23 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark import StorageLevel, keyword_only
+from pyspark import SparkContext, StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.operators.evaluation import roc_auc
 from churnwise.operators.quantiles import quantiles
 from churnwise.operators.sampling import with_balanced_weights
 from churnwise.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
@@ -303,6 +304,21 @@ class BoostedTrees(Estimator, _CandidateParams, DefaultParamsReadable, DefaultPa
         return gbt.fit(_labelled(dataset, label).withColumn(label, F.col(label).cast("double")))
 
 
+def first_trees(model: GBTClassificationModel | RandomForestClassificationModel, trees: int):
+    """The model of the first ``trees`` trees of a boosted model or a forest."""
+    kept = [tree._java_obj for tree in model.trees[:trees]]
+    forest = isinstance(model, RandomForestClassificationModel)
+    jvm = SparkContext._active_spark_context._jvm.org.apache.spark.ml
+    kind = jvm.classification.DecisionTreeClassificationModel if forest else jvm.regression.DecisionTreeRegressionModel
+    array, name = JavaWrapper._new_java_array(kept, kind), f"{model.uid}_{trees}"
+    if forest:
+        java = jvm.classification.RandomForestClassificationModel(name, array, model.numFeatures, model.numClasses)
+    else:
+        weights = SparkContext._active_spark_context._jvm.java.util.Arrays.copyOf(model._java_obj.treeWeights(), trees)
+        java = jvm.classification.GBTClassificationModel(name, array, weights)
+    return type(model)(java).setFeaturesCol(model.getFeaturesCol())
+
+
 class FeedForwardNetwork(Estimator, _CandidateParams, DefaultParamsReadable, DefaultParamsWritable):
     """Network input -> 64 -> 32 -> 2 sized from the fitted feature vector (sigmoid hidden units)."""
 
@@ -340,24 +356,3 @@ def positive_score(scored: DataFrame) -> Column:
         margin = vector_to_array(F.col("rawPrediction"))
         return 1.0 / (1.0 + F.exp(-(margin[F.size(margin) - 1])))
     return F.col("prediction").cast("double")
-
-
-class ExactAUCEvaluator(Evaluator, DefaultParamsReadable, DefaultParamsWritable):
-    """Exact, tie-aware ROC AUC of the class-1 probability (no score binning)."""
-
-    labelCol = Param(Params._dummy(), "labelCol", "label column", TypeConverters.toString)
-
-    @keyword_only
-    def __init__(self, *, labelCol="churned"):
-        super().__init__()
-        self._setDefault(labelCol="churned")
-        self._set(**self._input_kwargs)
-
-    def _evaluate(self, dataset: DataFrame) -> float:
-        label = self.getOrDefault(self.labelCol)
-        scored = dataset.select(F.col(label).cast("int").alias("y"), positive_score(dataset).alias("s"))
-        value = roc_auc(scored, "y", "s").first()["roc_auc"]
-        return float("nan") if value is None else float(value)
-
-    def isLargerBetter(self) -> bool:
-        return True

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
+import functools
 import itertools
-import json
-import os
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,13 +14,10 @@ from pyspark.sql.types import MapType, StringType
 from pyspark.util import inheritable_thread_target
 
 from churnwise.operators import modeling, sampling
-from churnwise.operators.ingest import content_checksum
 from churnwise.operators.quantiles import quantiles
-from churnwise.operators.evaluation import THRESHOLD
+from churnwise.operators.evaluation import THRESHOLD, roc_auc
 from churnwise.plans.features import MODEL_FRAME_SQL, model_frame
 from churnwise.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from churnwise.session import checkpoint_root
-from churnwise.sources.attempts import AttemptTable, new_attempt_id
 
 APPROX_ACCURACY = 10000
 
@@ -34,6 +30,8 @@ DEFAULT_GRIDS = {
 }
 DEFAULT_CANDIDATES = tuple(DEFAULT_GRIDS)
 SEARCH_PARALLELISM = 24
+# Grid parameters that give an ensemble's number of trees.
+TREE_COUNTS = ("trees", "rounds")
 
 
 # -- preparation ---------------------------------------------------------------
@@ -188,159 +186,105 @@ def grid_points(name: str, grids: dict | None = None) -> list[dict]:
     return [dict(zip(names, values)) for values in itertools.product(*[v for _, v in grid])] or [{}]
 
 
-def _fold_frames(folds: DataFrame, n_folds: int):
-    """Per fold: (preprocessor fitted on the fold's training part, prepared train, prepared validation)."""
-    out = []
-    for k in range(n_folds):
+def _fold_frames(folds: DataFrame, n_folds: int) -> list[tuple[DataFrame, DataFrame]]:
+    """Per fold: training and validation rows, prepared as fitted on the fold's training part."""
+
+    def prepare(k):
         train = folds.where(F.col("fold") != k)
-        valid = folds.where(F.col("fold") == k)
-        pre = modeling.ChurnPreprocessor().fit(train)
-        out.append((pre, pre.transform(train).cache(), pre.transform(valid).cache()))
-    return out
+        fitted = modeling.ChurnPreprocessor().fit(train)
+        return fitted.transform(train).cache(), fitted.transform(folds.where(F.col("fold") == k)).cache()
 
+    with ThreadPoolExecutor(max_workers=n_folds) as pool:
+        return list(pool.map(inheritable_thread_target(prepare), range(n_folds)))
 
-def search_candidates(
+
+def grid_scores(
     folds: DataFrame,
     candidates=DEFAULT_CANDIDATES,
     grids: dict | None = None,
     n_folds: int = sampling.FOLDS,
     parallelism: int = SEARCH_PARALLELISM,
-    cache_root: str | None = None,
 ) -> dict:
-    """K-fold search of every grid point of every candidate, refitting the best on all rows.
+    """Per candidate: its grid points, their mean validation ROC AUCs and the index of the best (first on ties).
 
     Preprocessing is fitted on each fold's training part and shared by all
-    grid points of that fold. All (candidate, point, fold) fits run
-    concurrently from a thread pool: each fit is a sequence of small Spark
-    jobs, so overlapping them keeps the executors busy. Returns, per
-    candidate, the points, their mean validation AUCs, the chosen index
-    (first on ties) and the chosen pipeline refitted on all rows.
-
-    With ``cache_root``, a finished search is stored under a key made of
-    the rows' content checksum and the search settings, and an identical
-    search (same rows, folds, grids and seeds) loads it instead of fitting
-    again. The fitted results are deterministic for fixed seeds, so a
-    stored search equals a fresh one.
+    grid points of that fold. Points that differ in their number of trees alone
+    share one fit, as the first trees of an ensemble are an ensemble themselves.
+    Each fit is a sequence of small Spark jobs, so the fits run together from a
+    thread pool.
+    The scores of all fits are then measured by one grouped aggregate.
     """
-    cached_at = None
-    if cache_root:
-        cached_at = os.path.join(cache_root, search_key(folds, candidates, grids, n_folds))
-        stored = load_search(folds.sparkSession, cached_at, candidates)
-        if stored is not None:
-            return stored
     frames = _fold_frames(folds, n_folds)
-    evaluator = modeling.ExactAUCEvaluator()
-    tasks = [
-        (name, i, point, k)
-        for name in candidates
-        for i, point in enumerate(grid_points(name, grids))
-        for k in range(n_folds)
-    ]
+    points = {name: grid_points(name, grids) for name in candidates}
+    fits: dict[tuple, list[int]] = {}
+    for name in candidates:
+        for i, point in enumerate(points[name]):
+            shared = tuple((k, v) for k, v in point.items() if k not in TREE_COUNTS)
+            fits.setdefault((name, shared), []).append(i)
 
     def run(task):
-        name, _, point, k = task
-        _, train, valid = frames[k]
-        model = candidate_estimator(name, point).fit(train)
-        return evaluator.evaluate(model.transform(valid))
-
+        (name, _), members, k = task
+        train, valid = frames[k]
+        trees = {i: int(next((v for k, v in points[name][i].items() if k in TREE_COUNTS), 0)) for i in members}
+        most = max(members, key=trees.get)
+        model = candidate_estimator(name, points[name][most]).fit(train)
+        scored = []
+        for i in members:
+            part = model if i == most else modeling.first_trees(model, trees[i])
+            out = part.transform(valid)
+            keys = [F.lit(name).alias("name"), F.lit(i).alias("point"), F.lit(k).alias("fold")]
+            scored.append(out.select(*keys, "churned", modeling.positive_score(out).alias("churn_probability")))
+        return scored
+
+    tasks = [(fit, members, k) for fit, members in fits.items() for k in range(n_folds)]
     # Longest fits first, so the slowest one does not start last.
-    order = sorted(range(len(tasks)), key=lambda i: -fit_cost(tasks[i][0], tasks[i][2]))
+    tasks.sort(key=lambda task: -max(fit_cost(task[0][0], points[task[0][0]][i]) for i in task[1]))
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        done = list(pool.map(inheritable_thread_target(run), [tasks[i] for i in order]))
-    scores = [0.0] * len(tasks)
-    for i, value in zip(order, done):
-        scores[i] = value
+        scored = [x for found in pool.map(inheritable_thread_target(run), tasks) for x in found]
+    by_fold = roc_auc(functools.reduce(DataFrame.union, scored), by=["name", "point", "fold"])
+    aucs = {(r.name, r.point, r.fold): r.roc_auc for r in by_fold.collect()}
+    for train, valid in frames:
+        train.unpersist()
+        valid.unpersist()
 
     results = {}
     for name in candidates:
-        points = grid_points(name, grids)
-        means = []
-        for i in range(len(points)):
-            fold_scores = [s for (n, j, _, _), s in zip(tasks, scores) if n == name and j == i]
-            means.append(sum(fold_scores) / len(fold_scores))
-        best = max(range(len(points)), key=lambda i: (means[i], -i))
-        results[name] = {"points": points, "means": means, "best": best}
+        measured = [[aucs.get((name, i, k)) for k in range(n_folds)] for i in range(len(points[name]))]
+        means = [math.nan if None in own else sum(own) / n_folds for own in measured]
+        best = max(range(len(means)), key=lambda i: (-math.inf if math.isnan(means[i]) else means[i], -i))
+        results[name] = {"points": points[name], "means": means, "best": best}
+    return results
 
-    pre_all = modeling.ChurnPreprocessor().fit(folds)
-    prepared_all = pre_all.transform(folds).cache()
+
+def search_candidates(
+    folds: DataFrame,
+    candidates=DEFAULT_CANDIDATES,
+    grids: dict | None = None,
+    n_folds: int = sampling.FOLDS,
+    parallelism: int = SEARCH_PARALLELISM,
+) -> dict:
+    """The results of ``grid_scores``, each with its best point's pipeline fitted on all rows as ``model``."""
+    results = grid_scores(folds, candidates, grids, n_folds, parallelism)
+    preprocessor = modeling.ChurnPreprocessor().fit(folds)
+    prepared = preprocessor.transform(folds).cache()
 
     def refit(name):
         r = results[name]
-        model = candidate_estimator(name, r["points"][r["best"]]).fit(prepared_all)
-        return PipelineModel(stages=[pre_all, model])
+        model = candidate_estimator(name, r["points"][r["best"]]).fit(prepared)
+        return PipelineModel(stages=[preprocessor, model])
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(candidates)))) as pool:
         for name, model in zip(candidates, pool.map(inheritable_thread_target(refit), list(candidates))):
             results[name]["model"] = model
-    for _, train, valid in frames:
-        train.unpersist()
-        valid.unpersist()
-    prepared_all.unpersist()
-    if cached_at:
-        save_search(folds.sparkSession, cached_at, results)
+    prepared.unpersist()
     return results
 
 
-def search_key(folds: DataFrame, candidates, grids: dict | None, n_folds: int) -> str:
-    """Content checksum of the fold-assigned rows plus the search settings."""
-    rows = content_checksum(folds).first()
-    settings = json.dumps(
-        {
-            "candidates": list(candidates),
-            "grids": {name: grid_points(name, grids) for name in candidates},
-            "folds": n_folds,
-            "seed": sampling.SEED,
-            "records": int(rows.records),
-        },
-        sort_keys=True,
-    )
-    return hashlib.sha256((rows.checksum + settings).encode()).hexdigest()[:32]
-
-
-def save_search(spark: SparkSession, path: str, results: dict) -> None:
-    """Store refitted pipelines under a fresh folder, then commit the summary that points to them."""
-    folder = os.path.join(path, "models", new_attempt_id())
-    summary = []
-    for name, r in results.items():
-        model_path = os.path.join(folder, name)
-        r["model"].write().save(model_path)
-        summary.append((name, json.dumps(r["points"]), json.dumps(r["means"]), int(r["best"]), model_path))
-    AttemptTable(spark, os.path.join(path, "summary")).write(
-        spark.createDataFrame(summary, SEARCH_SUMMARY).coalesce(1)
-    )
-
-
-SEARCH_SUMMARY = "name string, points string, means string, best int, model_path string"
-
-
-def load_search(spark: SparkSession, path: str, candidates) -> dict | None:
-    stored = AttemptTable(spark, os.path.join(path, "summary")).read()
-    if stored is None:
-        return None
-    found = {r.name: r for r in stored.collect()}
-    if not set(candidates) <= set(found):
-        return None
-    out = {}
-    for name in candidates:
-        r = found[name]
-        out[name] = {
-            "points": json.loads(r.points),
-            "means": json.loads(r.means),
-            "best": r.best,
-            "model": PipelineModel.load(r.model_path),
-        }
-    return out
-
-
-def search_cache_root(spark: SparkSession) -> str:
-    return os.path.join(checkpoint_root(spark).rstrip("/"), "churnwise", "search-cache")
-
-
 def grid_search(spark: SparkSession, root: str, candidates=DEFAULT_CANDIDATES, grids: dict | None = None) -> DataFrame:
     """Mean three-fold ROC AUC of every grid point of each candidate, the chosen point marked."""
     train = _split(spark, root).where(~F.col("is_test")).drop("is_test")
     folds = sampling.stratified_folds(train).checkpoint()
-    results = search_candidates(folds, candidates, grids, cache_root=search_cache_root(spark))
+    results = grid_scores(folds, candidates, grids)
     rows = []
     for name in candidates:
         r = results[name]

@@ -143,3 +143,27 @@ def test_forest_scores_are_repeatable(spark, sf001):
     p1 = [r[0] for r in m1.transform(rows).select(modeling.positive_score(m1.transform(rows))).collect()]
     p2 = [r[0] for r in m2.transform(rows).select(modeling.positive_score(m2.transform(rows))).collect()]
     assert p1 == p2
+
+
+def test_first_rounds_of_a_boosted_model_equal_a_shorter_fit(spark, sf001):
+    rows = models._prepared(spark, sf001)
+    long, short = (modeling.BoostedTrees(maxDepth=3, maxIter=n).fit(rows) for n in (12, 5))
+    scores = [
+        {r.customer_id: r.p for r in m.transform(rows).select("customer_id", modeling.positive_score(m.transform(rows)).alias("p")).collect()}
+        for m in (modeling.first_trees(long, 5), short, long)
+    ]
+    assert scores[0] == scores[1] != scores[2]
+
+
+def test_grid_search_scores_every_point(spark, sf001):
+    grids = {
+        "logistic_regression": [("C", ["0.1", "1"])],
+        "random_forest": [("trees", ["3", "9"]), ("depth", ["3"])],
+        "boosted_trees": [("depth", ["2"]), ("rate", ["0.1", "0.3"]), ("rounds", ["2", "6"])],
+    }
+    rows = models.grid_search(spark, sf001, list(grids), grids).collect()
+    assert [(r.model_name, r.grid_index) for r in rows] == [(n, i) for n, k in zip(grids, (2, 2, 4)) for i in range(k)]
+    for name in grids:
+        own = [r for r in rows if r.model_name == name]
+        assert [r.chosen for r in own] == [r is max(own, key=lambda r: r.mean_roc_auc) for r in own]
+        assert all(0.5 < r.mean_roc_auc <= 1 for r in own)
