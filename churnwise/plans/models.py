@@ -211,8 +211,8 @@ def grid_scores(
     grid points of that fold. Points that differ in their number of trees alone
     share one fit, as the first trees of an ensemble are an ensemble themselves.
     Each fit is a sequence of small Spark jobs, so the fits run together from a
-    thread pool.
-    The scores of all fits are then measured by one grouped aggregate.
+    thread pool. One grouped aggregate measures the points of a fit. No plan holds
+    the models of several fits, as deep forests are large and go to every task.
     """
     frames = _fold_frames(folds, n_folds)
     points = {name: grid_points(name, grids) for name in candidates}
@@ -232,17 +232,16 @@ def grid_scores(
         for i in members:
             part = model if i == most else modeling.first_trees(model, trees[i])
             out = part.transform(valid)
-            keys = [F.lit(name).alias("name"), F.lit(i).alias("point"), F.lit(k).alias("fold")]
-            scored.append(out.select(*keys, "churned", modeling.positive_score(out).alias("churn_probability")))
-        return scored
+            probability = modeling.positive_score(out).alias("churn_probability")
+            scored.append(out.select(F.lit(i).alias("point"), "churned", probability))
+        measured = roc_auc(functools.reduce(DataFrame.union, scored), by=["point"]).collect()
+        return {(name, r.point, k): r.roc_auc for r in measured}
 
     tasks = [(fit, members, k) for fit, members in fits.items() for k in range(n_folds)]
     # Longest fits first, so the slowest one does not start last.
     tasks.sort(key=lambda task: -max(fit_cost(task[0][0], points[task[0][0]][i]) for i in task[1]))
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scored = [x for found in pool.map(inheritable_thread_target(run), tasks) for x in found]
-    by_fold = roc_auc(functools.reduce(DataFrame.union, scored), by=["name", "point", "fold"])
-    aucs = {(r.name, r.point, r.fold): r.roc_auc for r in by_fold.collect()}
+        aucs = {key: auc for found in pool.map(inheritable_thread_target(run), tasks) for key, auc in found.items()}
     for train, valid in frames:
         train.unpersist()
         valid.unpersist()
