@@ -23,12 +23,28 @@ from churnwise.llm.common import chars_before, read_columns, utf8
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: what it looks like, and how long a group of the match must be at least."""
+    """A kind of secret: what it looks like, and how long a group of the match must be at least.
+
+    ``rest`` is what else belongs to the secret if it follows; it also matches nothing.
+    """
 
     kind: str
     pattern: str
     least: int = 1
     group: int = 0
+    rest: str = ""
+
+
+def _key_body() -> str:
+    """What follows the first line of a PEM key: encryption headers, base64 lines and the last line.
+
+    Lines may be quoted, indented, escaped, marked as removed or joined. Without a last line,
+    the key goes on as long as runs of 16 base64 characters do, and over one shorter run.
+    """
+    gap = r"([^A-Za-z0-9+/-]|\\[nrt]|\x0a-)*"
+    headers = rf"({gap}(Proc-Type|DEK-Info):\x20*[^\x20\x0a\\]+)*"
+    line, short = rf"({gap}[A-Za-z0-9+/]{{16,}})", rf"({gap}[A-Za-z0-9+/]+=*)?"
+    return rf"({headers}({line}+{short}|{line}*{short}{gap}-----END [A-Z ]*PRIVATE KEY-----))?"
 
 
 #: Generic kinds, in the order in which spans that start together are listed.
@@ -39,7 +55,7 @@ BASE_RULES = (
 )
 #: Kinds with a marker of their own, as their issuers publish it.
 MARKED_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=_key_body()),
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]+", 40),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]+", 20),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
@@ -56,7 +72,6 @@ class Scanner:
         starts = compile_patterns([rule.pattern for rule in rules], search=True, backwards=True)
         self.classes = bytes(kind + 1 for kind in starts.classes)
         self.start = _linked(starts)
-        self.whole = [compile_patterns([rule.pattern]) for rule in rules]
         self.exact = [re.compile(rule.pattern.encode()) for rule in rules]
 
     def spans(self, text: bytes) -> list[tuple[int, int, int]]:
@@ -74,14 +89,20 @@ class Scanner:
             at = 0
             while at < len(own):
                 start = int(own[at])
-                end = _longest(self.whole[number], text, start)
-                match = self.exact[number].fullmatch(text, start, end)
-                if len(match[rule.group]) >= rule.least:
+                end = _longest(_whole(rule), text, start)
+                size = len(self.exact[number].fullmatch(text, start, end)[rule.group]) if rule.group else end - start
+                if size >= rule.least:
                     found.append((start, end, number))
                 at = int(np.searchsorted(own, end))
         return sorted(found, key=itemgetter(0, 2))
 
 
+@functools.cache
+def _whole(rule: Rule) -> Automaton:
+    """Compiled when the first match starts, as few texts have every kind."""
+    return compile_patterns([rule.pattern + rule.rest])
+
+
 def _linked(automaton: Automaton) -> list:
     """The states as lists: first the accepted rules, then the next state for each class of bytes."""
     states: list[list] = [[] for _ in automaton.table]
