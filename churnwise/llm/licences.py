@@ -30,13 +30,14 @@ SENTENCES = {
     "public_domain": "this is free and unencumbered software released into the public domain",
     "all_rights": "all rights reserved",
 }
-#: Copyleft notices name their version inside the sentence: identifier, programme or library, licence, version.
+#: Copyleft notices: identifier, licence, version. The version is in the sentence of the grant or, after a semicolon, in the next.
 VERSIONED = {
-    "GPL-2.0-or-later": ("program", "general", "2"),
-    "GPL-3.0-or-later": ("program", "general", "3"),
-    "LGPL-2.1-or-later": ("library", "lesser general", "2.1"),
-    "LGPL-3.0-or-later": ("library", "lesser general", "3"),
-    "AGPL-3.0-or-later": ("program", "affero general", "3"),
+    "GPL-2.0-or-later": ("general", "2"),
+    "GPL-3.0-or-later": ("general", "3"),
+    "LGPL-2.0-or-later": ("library general", "2"),
+    "LGPL-2.1-or-later": ("lesser general", "2.1"),
+    "LGPL-3.0-or-later": ("lesser general", "3"),
+    "AGPL-3.0-or-later": ("affero general", "3"),
 }
 #: Licences that one-sentence declarations name, after an opening such as "Licensed under the".
 NAMES = {
@@ -44,7 +45,7 @@ NAMES = {
     "ISC": ["isc license"],
     "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license"],
     "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license"],
-    "Apache-2.0": ["apache license version 2.0", "apache license 2.0"],
+    "Apache-2.0": ["apache license version 2.0", "apache license 2.0", "apache license version 2.0 the license"],
     "GPL-2.0": ["gnu general public license version 2", "gnu general public license version 2.0"],
     "GPL-3.0": ["gnu general public license version 3", "gnu general public license version 3.0"],
     "LGPL-2.1": ["gnu lesser general public license version 2.1"],
@@ -61,8 +62,18 @@ RULES = [
     ("BSD-3-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_names"]),
     ("BSD-2-Clause", ["bsd_grant", "bsd_source", "bsd_binary"]),
     ("Unlicense", ["public_domain"]),
+    ("Apache-2.0", ["=Apache-2.0", "apache_use"]),
+    *((licence, [f"{kind.replace(' ', '_')}_grant", f"later_than_{version}"]) for licence, (kind, version) in VERSIONED.items()),
 ]
-_OPENING = r"^(?:(?:this|the) [a-z]+ is )?(?:licensed|released|distributed|available) under (?:the )?(?:terms of the )?"
+_OPENING = (
+    r"^(?:(?:(?:this|the) (?:[a-z]+ ){1,3}is )?(?:(?:licensed|released|distributed|available) under|subject to)"
+    r"|the asf licenses this file to you under) (?:the )?(?:terms of the )?"
+)
+#: A declaration by identifiers, such as ``(MIT OR Apache-2.0)``, and in it what is no licence.
+_IDENTIFIER = r"[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?"
+_DECLARED = rf"(?i)SPDX-License-Identifier:[ \t]*(\(*{_IDENTIFIER}(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+{_IDENTIFIER})*)"
+_EXCEPTION = rf"(?i)[ \t]+WITH[ \t]+{_IDENTIFIER}"
+_NO_LICENCE = ["", "AND", "OR", "NONE", "NOASSERTION"]
 #: Every known sentence has one of these words; texts without them are not split.
 _HINT = r"(?i)licen[cs]|permi|redistribut|warrant|reserved|public domain|under (?:the )?cc"
 
@@ -70,11 +81,12 @@ _HINT = r"(?i)licen[cs]|permi|redistribut|warrant|reserved|public domain|under (
 def known_sentences() -> dict[str, str]:
     """Identifiers by normal form; ``=licence`` marks a sentence that names its licence by itself."""
     known = {text: key for key, text in SENTENCES.items()}
-    for licence, (work, kind, version) in VERSIONED.items():
-        known[
-            f"this {work} is free software you can redistribute it and or modify it under the terms of the gnu {kind} public "
-            f"license as published by the free software foundation either version {version} of the license or at your option any later version"
-        ] = f"={licence}"
+    for licence, (kind, version) in VERSIONED.items():
+        grant = f"you can redistribute it and or modify it under the terms of the gnu {kind} public license as published by the free software foundation"
+        known[grant] = f"{kind.replace(' ', '_')}_grant"
+        for later in (f"either version {version} of the license or at your option any later version", f"either version {version} or at your option any later version"):
+            known[later] = f"later_than_{version}"
+            known[f"{grant} {later}"] = f"={licence}"
     known |= {f"under {name}": f"={licence}" for licence, names in NAMES.items() for name in names}
     kinds, versions = CREATIVE_COMMONS
     return known | {f"under cc {kind.lower().replace('-', ' ')} {x}": f"=CC-{kind}-{x}" for kind in kinds for x in versions}
@@ -99,20 +111,26 @@ def _ruled(identifiers: Column) -> Column:
     return identifiers
 
 
+def _declared(text: Column) -> Column:
+    """The licences that a text declares by their SPDX identifiers."""
+    stated = F.transform(F.regexp_extract_all(text, F.lit(_DECLARED), 1), lambda x: F.split(F.regexp_replace(x, _EXCEPTION, ""), r"[ \t()]+"))
+    return F.filter(F.flatten(stated), lambda x: ~F.upper(x).isin(_NO_LICENCE))
+
+
 def licences(text: Column) -> Column:
     """A struct of the ``licences`` in a text and the licence ``sentences`` that no rule used, both arrays in order.
 
-    Sentences end at a stop before white space or at an empty line. Each line is
-    also read by itself, for declarations that stand between lines without
-    stops. A null or empty text, or one without a licence, gives empty arrays.
+    Sentences end at a stop before white space, other than that of "v. 2.0", or at
+    an empty line. Each line is also read by itself, for declarations that stand
+    between lines without stops, and SPDX identifiers are taken as they are. A null or empty text, or one without a licence, gives empty arrays.
     """
-    ends = r"[.;:!?]+(?=\s|$)|\n\s*\n"
+    ends = r"(?<!\b[vV])[.;:!?]+(?=\s|$)|\n\s*\n"
     sentences = _ruled(_identified(F.split(text, ends)))
     lines = _ruled(_identified(F.split(text, rf"{ends}|\n")))
     named = lambda x: F.regexp_extract_all(x, F.lit("<=([^>]+)>"), 1)
     left = F.regexp_extract_all(sentences, F.lit("<([^=>]+)>"), 1)
     none = F.array().cast("array<string>")
-    found = F.struct(F.array_union(named(sentences), named(lines)).alias("licences"), left.alias("sentences"))
+    found = F.struct(F.array_union(F.array_union(named(sentences), named(lines)), _declared(text)).alias("licences"), left.alias("sentences"))
     return F.when(text.rlike(_HINT), found).otherwise(F.struct(none.alias("licences"), none.alias("sentences")))
 
 
