@@ -27,7 +27,7 @@ BLOCK_CHARS = 4_000_000
 #: Each byte's place in a normalised text: digits and letters in lower case, bytes beyond ASCII, else a space.
 _WORD_BYTES = bytes(x if x > 127 else ord(chr(x).lower()) if chr(x).isalnum() else 32 for x in range(256))
 _WORD = re.compile(rb"[^ ]+")
-_FOUND = "struct<n_words:bigint,hits:array<bigint>,spans:array<bigint>,items:array<string>>"
+_FOUND = "struct<n_words:bigint,hits:array<bigint>,spans:array<bigint>,items:array<string>,leaked:boolean>"
 
 
 def words(text: bytes) -> list[bytes]:
@@ -75,12 +75,16 @@ def scan(automaton: ahocorasick.Automaton, text: bytes, before: dict | None = No
 
     ``hits`` lists merged word ranges and ``spans`` the same passages in code
     points of the original text, each as start, end, start, end ...
+    ``leaked`` tells whether the text has a full window, or a shorter item that
+    makes up over half of its words: a short answer says little by itself.
     ``before`` is what earlier blocks of items found in this text.
     """
     plain = text.translate(_WORD_BYTES)
     own = plain.split()
     ranges = list(zip(*[iter(before["hits"] or [])] * 2)) if before else []
     items = set(before["items"] or []) if before else set()
+    leaked = bool(before and before["leaked"])
+    short: dict[tuple[bytes, ...], tuple[int, int]] = {}  # where the last one ended, and the words in all of them
     if own and len(automaton):
         ends = None
         for end, (count, ids) in automaton.iter(f" {b' '.join(own).decode('latin-1')} "):
@@ -89,6 +93,13 @@ def scan(automaton: ahocorasick.Automaton, text: bytes, before: dict | None = No
             last = int(np.searchsorted(ends, end))
             ranges.append((last - count + 1, last + 1))
             items.update(ids)
+            if count >= WINDOW_WORDS:
+                leaked = True
+            elif not leaked:
+                item = tuple(own[last - count + 1 : last + 1])
+                ended, covered = short.get(item, (0, 0))
+                short[item] = last + 1, covered + min(count, last + 1 - ended)
+    leaked = leaked or any(2 * covered > len(own) for _, covered in short.values())
     ranges = _merged(ranges)
     spans: list[int] = []
     if ranges:
@@ -96,7 +107,7 @@ def scan(automaton: ahocorasick.Automaton, text: bytes, before: dict | None = No
         offsets = [x for start, end in ranges for x in (places[start][0], places[end - 1][1])]
         at = chars_before(text, offsets)
         spans = [at[x] for x in offsets]
-    return {"n_words": len(own), "hits": [x for pair in ranges for x in pair], "spans": spans, "items": sorted(items)}
+    return {"n_words": len(own), "hits": [x for pair in ranges for x in pair], "spans": spans, "items": sorted(items), "leaked": leaked}
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -127,7 +138,8 @@ def _scanner(shared):
         automaton = _loaded(shared.value)
         found = [scan(automaton, text, old) for text, old in zip(utf8(texts), before.to_pylist(), strict=True)]
         whole = pa.list_(pa.int64())
-        return pa.array(found, pa.struct([("n_words", pa.int64()), ("hits", whole), ("spans", whole), ("items", pa.list_(pa.string()))]))
+        kinds = [("n_words", pa.int64()), ("hits", whole), ("spans", whole), ("items", pa.list_(pa.string())), ("leaked", pa.bool_())]
+        return pa.array(found, pa.struct(kinds))
 
     return scan_texts
 

@@ -40,10 +40,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
+    """Documents without a passage of the benchmark; a short item counts only where it makes up most of the document."""
     rows = docs.select(F.struct("*").alias("doc"), "text")
     leaks = find_passages(rows, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return leaks.where(F.size("leaks.hits") == 0).select("doc.*")
+    return leaks.where(~F.col("leaks.leaked")).select("doc.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
