@@ -32,6 +32,12 @@ def test_blocks_of_broken_pages():
     assert page_blocks("") == page_blocks("<p></p><script>x") == []
 
 
+def test_only_raw_elements_hide_text():
+    page = """<p>one <svg class="icon"/> two</p><title-bar>three</title-bar><p>four <svg a="/"><text>no</text></svg>five<svg/></p><svg
+    />six"""
+    assert [block.text for block in page_blocks(page)] == ["one two", "three", "four five", "six"]
+
+
 def test_every_page_has_a_row(spark, tmp_dir):
     rows = [(1, "u", f"<article>{BODY}</article>"), (2, None, None), (2, "v", ""), (None, "w", "<p")]
     spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(f"{tmp_dir}/pages.parquet")
