@@ -85,14 +85,14 @@ def fit_language_models(texts: dict[str, list[str]], order: int = ORDER) -> Lang
     codes = []
     for language in languages:
         data = b"".join(b"\n" * order + text.encode() for text in texts[language])
-        codes.append(_codes(np.frombuffer(data, np.uint8), order))
+        codes.append(np.unique(_codes(np.frombuffer(data, np.uint8), order), return_counts=True))
     grams, hit, contexts, escape = [], [], [], []
     for depth in range(order + 1):
-        keys, at = np.unique(np.concatenate([x & _mask(depth + 1) for x in codes] or [np.zeros(0, np.uint64)]), return_inverse=True)
+        keys, at = np.unique(np.concatenate([x & _mask(depth + 1) for x, _ in codes] or [np.zeros(0, np.uint64)]), return_inverse=True)
         counts = np.zeros((len(keys), len(languages)))
         start = 0
-        for column, own in enumerate(codes):
-            counts[:, column] = np.bincount(at[start : start + len(own)], minlength=len(keys))
+        for column, (own, times) in enumerate(codes):
+            counts[:, column] = np.bincount(at[start : start + len(own)], times, len(keys))
             start += len(own)
         before, group = np.unique(keys >> np.uint64(8), return_inverse=True)
         total, kinds = (np.zeros((len(before), len(languages))) for _ in range(2))
@@ -163,14 +163,19 @@ def predict_language(spark: SparkSession, models: LanguageModels, text: Column)
     return predict(text)
 
 
+def has_letter(text: Column) -> Column:
+    return text.rlike(r"\p{L}")
+
+
 def sample_texts(
     docs: DataFrame, per_language: int = SAMPLE_DOCUMENTS, max_chars: int = SAMPLE_CHARS
 ) -> dict[str, list[str]]:
     """A bounded, repeatable sample of labelled texts: the ``per_language`` lowest key hashes of each language.
 
-    Only keys and labels are ranked; the texts of the chosen rows are fetched
-    afterwards. Rows of over ``max_chars`` characters are no training rows.
+    Only keys and labels of rows with a letter are ranked; the texts of the
+    chosen rows are fetched afterwards, each up to ``max_chars`` characters.
     """
+    docs = docs.where(has_letter(F.col("text")))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
         docs.where("lang IS NOT NULL AND doc_id IS NOT NULL")
@@ -183,7 +188,8 @@ def sample_texts(
     rows = (
         docs.select("doc_id", "lang", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .where((F.length("text") > 0) & (F.length("text") <= max_chars) & F.col("lang").isNotNull())
+        .where(F.col("lang").isNotNull())
+        .select("lang", "doc_id", F.left("text", F.lit(max_chars)).alias("text"))
         .orderBy("lang", "doc_id")
         .select("lang", "text")
         .collect()

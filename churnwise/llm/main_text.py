@@ -10,7 +10,7 @@ from churnwise.llm.block_labeller import Labeller, padded, page_inputs, train_la
 from churnwise.llm.common import read_columns
 from churnwise.llm.page_blocks import page_blocks
 
-#: Pages whose texts fill the training layouts, and characters of the longest page among them.
+#: Pages whose texts fill the training layouts, and characters of text taken from each.
 SAMPLE_PAGES, SAMPLE_CHARS = 200, 50_000
 #: Blocks labelled at once.
 BATCH_BLOCKS = 4096
@@ -42,13 +42,33 @@ def extract_main_text(spark: SparkSession, model: Labeller, html: Column) -> Col
     return extract(html)
 
 
+def first_texts(html: Column) -> Column:
+    """The texts of each page's blocks, up to ``SAMPLE_CHARS`` characters."""
+
+    @F.arrow_udf("array<string>")
+    def read(pages: pa.Array) -> pa.Array:
+        found = []
+        for page in pages.to_pylist():
+            texts, left = [], SAMPLE_CHARS
+            for block in page_blocks(page or ""):
+                texts.append(block.text[:left])
+                left -= len(texts[-1])
+                if not left:
+                    break
+            found.append(texts)
+        return pa.array(found, pa.list_(pa.string()))
+
+    return read(html)
+
+
 def fit_labeller(pages: DataFrame) -> Labeller:
     """A labeller trained with the texts of a bounded, repeatable sample of ``pages(page_id, html)``."""
-    keys = pages.where("page_id IS NOT NULL").select("page_id").distinct()
+    pages = pages.where("page_id IS NOT NULL AND trim(html) <> ''")
+    keys = pages.select("page_id").distinct()
     chosen = keys.orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)
-    short = pages.join(F.broadcast(chosen), "page_id").where(F.length("html") <= SAMPLE_CHARS)
-    sample = short.orderBy("page_id", "html").select("html").limit(SAMPLE_PAGES).collect()
-    return train_labeller([block.text for (page,) in sample for block in page_blocks(page)])
+    texts = pages.join(F.broadcast(chosen), "page_id").select("page_id", first_texts(F.col("html")).alias("texts"))
+    sample = texts.orderBy("page_id", "texts").limit(SAMPLE_PAGES).collect()
+    return train_labeller([text for row in sample for text in row.texts])
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

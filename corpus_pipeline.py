@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.decontamination import find_passages
-from churnwise.llm.language_id import UNDETERMINED, learned_models, predict_language
+from churnwise.llm.language_id import UNDETERMINED, has_letter, learned_models, predict_language
 from churnwise.llm.packing import TOKENIZER, pack_documents
 from churnwise.llm.secret_scan import mask_secrets
 from churnwise.llm.simhash import near_duplicate_groups
@@ -21,8 +21,14 @@ from churnwise.session import work_dir
 
 
 def keep_recognised_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in one of the languages learned from the labelled ones; null texts and texts without letters go."""
-    found = predict_language(spark, learned_models(docs), F.col("text"))
+    """Documents in one of the languages learned from the labelled ones; null texts and texts without letters go.
+
+    Fails if there are texts but no language can be learned, as all of them would go.
+    """
+    models = learned_models(docs)
+    if not models.languages and not docs.where(has_letter(F.col("text"))).isEmpty():
+        raise ValueError("no language can be learned: no document outside the held-out fold has a key, a label and a text")
+    found = predict_language(spark, models, F.col("text"))
     return docs.where(found["lang_pred"] != UNDETERMINED)
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from churnwise.llm import main_text
 from churnwise.llm.block_labeller import train_labeller
 from churnwise.llm.main_text import main_texts, page_texts
 from churnwise.llm.page_blocks import page_blocks
@@ -38,6 +39,14 @@ def test_only_raw_elements_hide_text():
     assert [block.text for block in page_blocks(page)] == ["one two", "three", "four five", "six"]
 
 
+def test_long_pages_are_learned_from(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(main_text, "train_labeller", learned.extend)
+    pages = [(1, f"<script>{'x' * 60_000}</script><p>first</p><p>{'word ' * 12_000}</p><p>last</p>"), (2, " "), (3, None)]
+    main_text.fit_labeller(spark.createDataFrame(pages, "page_id bigint, html string"))
+    assert learned[0] == "first" and len("".join(learned)) == 50_000
+
+
 def test_every_page_has_a_row(spark, tmp_dir):
     rows = [(1, "u", f"<article>{BODY}</article>"), (2, None, None), (2, "v", ""), (None, "w", "<p")]
     spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(f"{tmp_dir}/pages.parquet")
