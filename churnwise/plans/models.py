@@ -280,10 +280,10 @@ def search_candidates(
 
 
 def grid_search(spark: SparkSession, root: str, candidates=DEFAULT_CANDIDATES, grids: dict | None = None) -> DataFrame:
-    """Mean three-fold ROC AUC of every grid point of each candidate, the chosen point marked."""
+    """Mean three-fold ROC AUC of every grid point of each candidate, the chosen point marked and refitted on all rows."""
     train = _split(spark, root).where(~F.col("is_test")).drop("is_test")
     folds = sampling.stratified_folds(train).checkpoint()
-    results = grid_scores(folds, candidates, grids)
+    results = search_candidates(folds, candidates, grids)
     rows = []
     for name in candidates:
         r = results[name]

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.schemas import TABLES
+from churnwise.session import work_dir
 
 
 def nothing_written(error: AnalysisException) -> bool:
@@ -34,3 +35,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read any Parquet dataset, such as a scored snapshot or a store version."""
     return spark.read.parquet(path)
+
+
+def replace_table(df: DataFrame, table: str) -> DataFrame:
+    """Make the catalog table ``table`` hold exactly the rows of ``df``, and return them as stored.
+
+    The rows go to a new folder, and the table is pointed there once they are
+    written. So readers never see half a table, a failed write changes nothing,
+    and no file is deleted: folders of earlier contents stay until someone
+    clears them. The columns must stay the same.
+    """
+    spark = df.sparkSession
+    folder = work_dir(spark, table)
+    df.write.parquet(folder)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=folder, source="parquet", schema=df.schema)
+    return spark.read.schema(df.schema).parquet(folder)
