@@ -77,6 +77,8 @@ def median_fill_values(df: DataFrame, columns: Sequence[str], approx_accuracy: i
 
 def mode_fill_values(df: DataFrame, columns: Sequence[str]) -> dict:
     """Most frequent non-null value of each column; the smallest text wins ties."""
+    if not columns:
+        return {}
     row = df.agg(*[F.mode(F.col(c), True).alias(f"m{i}") for i, c in enumerate(columns)]).first()
     return {c: row[f"m{i}"] for i, c in enumerate(columns)}
 
