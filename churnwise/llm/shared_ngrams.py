@@ -90,7 +90,7 @@ def sets_with_shared_ngrams(docs: DataFrame, known: DataFrame) -> DataFrame:
     sets = known.where("key IS NOT NULL").groupBy("key").agg(F.min("row_id").alias("set_id"), F.first("size").alias("size"))
     open_sets = sets.join(alone, F.xxhash64("key") == F.col("owner"), "left").where(F.coalesce("alone", F.lit(0)) <= most_alone(F.col("size")))
     texts = docs.select(row_id().alias("set_id"), "text").join(open_sets.select("set_id", "size"), "set_id").dropDuplicates(["set_id"])
-    return materialise(texts.select("set_id", "size", ngram_set(F.col("text"), 1.0)["ngrams"].alias("ngrams")))
+    return texts.select("set_id", "size", ngram_set(F.col("text"), 1.0)["ngrams"].alias("ngrams"))
 
 
 def row_id() -> Column:
@@ -177,13 +177,14 @@ def area_links(table: pa.Table) -> pa.Table:
 
 def similar_sets(paths: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that connect all sets of ``paths`` whose similarity is high enough."""
-    placed = paths.join(neighbourhoods(paths), "set_id")
-    blocks = F.ceil(F.sum(F.size("path")) / TREE_SIZE).cast("int")
+    placed = paths.select("set_id", F.size("path").alias("steps")).join(neighbourhoods(paths), "set_id")
+    blocks = F.ceil(F.sum("steps") / TREE_SIZE).cast("int")
     placed = placed.join(placed.groupBy("area").agg(blocks.alias("blocks")), "area")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != own) | (F.col("blocks") == 1))
     cells = placed.withColumn("other", F.explode(others)).withColumns({"low": F.least(own, "other"), "high": F.greatest(own, "other")})
-    return cells.select("area", "low", "high", "set_id", "size", "path").groupBy("area", "low", "high").applyInArrow(area_links, "a bigint, b bigint")
+    filled = cells.select("area", "low", "high", "set_id").join(paths.drop("rare"), "set_id")
+    return filled.groupBy("area", "low", "high").applyInArrow(area_links, "a bigint, b bigint")
 
 
 def linked_documents(docs: DataFrame) -> DataFrame:
