@@ -29,6 +29,10 @@ def manifest_diff(spark: SparkSession, root: str) -> DataFrame:
     return ops.manifest_diff(read_table(spark, root, "ingest_manifests"))
 
 
+def manifest_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return ops.manifest_anomalies(read_table(spark, root, "ingest_manifests"))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL.
 
@@ -42,3 +46,18 @@ SELECT source_name, loaded_at_utc, destination_uri, checksum, records,
 FROM m
 WINDOW w AS (PARTITION BY source_name ORDER BY loaded_at_utc, checksum)
 """
+
+MANIFEST_ANOMALIES_SQL = """
+WITH m AS (
+    SELECT *, row_number() OVER (PARTITION BY source_name ORDER BY loaded_at_utc, checksum, destination_uri) AS place
+    FROM (SELECT DISTINCT * FROM ingest_manifests)),
+medians AS (
+    SELECT *, (SELECT median(records) FROM (
+        SELECT e.records FROM m e WHERE e.source_name = m.source_name AND e.place < m.place AND e.records <> 0
+        ORDER BY e.place DESC LIMIT 7)) AS trailing_median
+    FROM m)
+SELECT source_name, loaded_at_utc, destination_uri, checksum, records, trailing_median,
+    records = 0 AS empty_load, coalesce(records <> 0 AND records < trailing_median / 2, false) AS sudden_drop,
+    count(*) OVER (PARTITION BY source_name, loaded_at_utc) > 1 AS same_second_reload
+FROM medians
+"""

@@ -103,6 +103,14 @@ PREDICTION_LOGS = _schema(
     ("scored_at", TimestampNTZType()),
 )
 
+SHADOW_SCORES = _schema(
+    ("request_id", StringType()),
+    ("churn_probability", DoubleType()),
+    ("model_name", StringType()),
+    ("model_version", StringType()),
+    ("scored_at", TimestampNTZType()),
+)
+
 CHURN_LABELS = _schema(
     ("customer_id", StringType()),
     ("churned", IntegerType()),
@@ -128,6 +136,7 @@ TABLES: dict[str, StructType] = {
     "feature_store_writes": FEATURE_STORE_WRITES,
     "scored_snapshots": SCORED_SNAPSHOTS,
     "prediction_logs": PREDICTION_LOGS,
+    "shadow_scores": SHADOW_SCORES,
     "churn_labels": CHURN_LABELS,
     "model_runs": MODEL_RUNS,
 }

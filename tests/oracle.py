@@ -18,6 +18,7 @@ TABLE_NAMES = (
     "feature_store_writes",
     "scored_snapshots",
     "prediction_logs",
+    "shadow_scores",
     "churn_labels",
     "model_runs",
 )
