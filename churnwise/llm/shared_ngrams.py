@@ -21,6 +21,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,8 +53,19 @@ def ngrams(text: bytes, size: int = WORDS) -> np.ndarray:
     return np.unique((mixed ^ (mixed >> np.uint64(29))).view(np.int64))
 
 
-def ngram_set(text: Column, part: float) -> Column:
-    """A struct that describes the n-gram set of a text.
+def packed(text: Column) -> Column:
+    """The compressed text, for the way through a shuffle."""
+
+    @F.arrow_udf("binary")
+    def compress(texts: pa.Array) -> pa.Array:
+        compressor = zstandard.ZstdCompressor()
+        return pa.array([compressor.compress(x) for x in utf8(texts)], pa.binary())
+
+    return compress(text)
+
+
+def ngram_set(text: Column, part: float, unpack: bool = False) -> Column:
+    """A struct that describes the n-gram set of a text, or with ``unpack`` of a packed text.
 
     ``key`` is equal for equal sets and null for an empty one, ``size`` counts
     the n-grams, and ``ngrams`` holds those in the lowest ``part`` of the hash range.
@@ -62,7 +74,8 @@ def ngram_set(text: Column, part: float) -> Column:
 
     @F.arrow_udf("struct<key:binary,size:bigint,ngrams:array<bigint>>")
     def describe(texts: pa.Array) -> pa.Array:
-        sets = [ngrams(x) for x in utf8(texts)]
+        read = zstandard.ZstdDecompressor().decompress if unpack else bytes
+        sets = [ngrams(read(x)) for x in utf8(texts)]
         keys = pa.array([xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets], pa.binary())
         sizes = pa.array([len(x) for x in sets], pa.int64())
         if limit is not None:
@@ -89,8 +102,8 @@ def sets_with_shared_ngrams(docs: DataFrame, known: DataFrame) -> DataFrame:
     alone = holders.where("owner = other").groupBy("owner").agg(F.count("*").alias("alone"))
     sets = known.where("key IS NOT NULL").groupBy("key").agg(F.min("row_id").alias("set_id"), F.first("size").alias("size"))
     open_sets = sets.join(alone, F.xxhash64("key") == F.col("owner"), "left").where(F.coalesce("alone", F.lit(0)) <= most_alone(F.col("size")))
-    texts = docs.select(row_id().alias("set_id"), "text").join(open_sets.select("set_id", "size"), "set_id").dropDuplicates(["set_id"])
-    return texts.select("set_id", "size", ngram_set(F.col("text"), 1.0)["ngrams"].alias("ngrams"))
+    texts = docs.select(row_id().alias("set_id"), packed(F.col("text")).alias("text")).join(open_sets.select("set_id", "size"), "set_id").dropDuplicates(["set_id"])
+    return texts.select("set_id", "size", ngram_set(F.col("text"), 1.0, unpack=True)["ngrams"].alias("ngrams"))
 
 
 def row_id() -> Column:
