@@ -1,100 +1,76 @@
-"""Exact quantiles without holding a group's values in one task.
+"""Exact quantiles of large groups in two passes.
 
-Spark's ``percentile`` keeps every distinct value of a group in memory on
-one reducer. Here the order statistics are found with distributed steps:
+The first pass brackets each quantile with approximate ones, from sketches
+that stay small. The second pass counts the values between the brackets and
+keeps only those inside them, about a thousandth of all; running counts over
+these give the exact order statistics. No task holds a group's values.
 
-1. count rows per (group, value), a partial aggregate;
-2. running counts per group over the value order, from bucketed windows
-   (``ranking.sum_before``), so each distinct value knows the 0-based index
-   range of rows it covers;
-3. each value picks the few quantile indices that fall in its range (at most
-   two per quantile), and only those (group, index, value) rows are
-   collected per group.
-
-A quantile q of m values is interpolated linearly between the order
-statistics at floor(q(m-1)) and ceil(q(m-1)): lower + (upper - lower) * t.
+A quantile q of m values is interpolated linearly between the order statistics
+at floor(q(m-1)) and ceil(q(m-1)): lower + (upper - lower) * t.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import join_null_safe
-from churnwise.operators.ranking import order_bucket, sum_before
+
+#: The sketches' rank error is 1 / ACCURACY of a group; brackets reach MARGIN to either side.
+ACCURACY = 10_000
+MARGIN = 4 / ACCURACY
 
 
-def exact_quantiles(values: DataFrame, by: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
-    """(by..., quantiles array<double>, rows) for non-null ``value`` rows of each group.
+def join_per_feature(values: DataFrame, small: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Left join of ``values`` with one row of ``small`` for each feature and ``by`` group.
 
-    ``quantiles`` follows ``probs`` in order. Groups without values give no row.
+    Without groups, ``small`` has one row for each named feature, so it is
+    broadcast and no value moves. The number of groups has no bound, so with
+    them Spark chooses the join by the measured size.
     """
-    by = list(by)
-    v = F.col(value).cast("double")
-    counts = values.where(v.isNotNull()).groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = sum_before(counts.withColumn("_bucket", order_bucket("_v")), by, "_bucket", [F.col("_v")], ["_c"])
-    totals = counts.groupBy(*by).agg(F.sum("_c").alias("_m"))
-    positions = [F.lit(float(p)) * (F.col("_m") - 1).cast("double") for p in probs]
-    wanted = totals.select(
-        *by,
-        "_m",
-        F.array_distinct(
-            F.flatten(F.array(*[F.array(F.floor(pos), F.ceil(pos)).cast("array<long>") for pos in positions]))
-        ).alias("_idx"),
-    )
-    hits = join_null_safe(ranked, wanted, by, "inner").select(
-        *by,
-        "_v",
-        F.explode(
-            F.filter("_idx", lambda i: (i >= F.col("_c_before")) & (i < F.col("_c_before") + F.col("_c")))
-        ).alias("_i"),
-    )
-    # At most two order statistics per quantile reach this collect.
-    stats = hits.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_i", "_v"))).alias("_os"))
-    located = join_null_safe(totals, stats, by, "inner")
-    out = []
-    for p in probs:
-        pos = F.lit(float(p)) * (F.col("_m") - 1).cast("double")
-        lo = F.element_at("_os", F.floor(pos).cast("long"))
-        hi = F.element_at("_os", F.ceil(pos).cast("long"))
-        frac = pos - F.floor(pos)
-        out.append(F.when(lo == hi, lo).otherwise(lo + (hi - lo) * frac))
-    return located.select(*by, F.array(*out).alias("quantiles"), F.col("_m").alias("rows"))
-
-
-# Most distinct values one group may hold in a single task's memory for the
-# in-memory exact percentile; above this the distributed method is used.
-IN_MEMORY_DISTINCT_LIMIT = 1_000_000
-
-
-def quantiles(
-    values: DataFrame,
-    by: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT,
-) -> DataFrame:
-    """Exact quantiles per group, with the method chosen by a size check.
-
-    A HyperLogLog estimate of the distinct values per group (one cheap,
-    partially aggregated pass) decides: when every group is under
-    ``in_memory_limit``, Spark's exact ``percentile`` keeps a bounded value
-    map per task; otherwise ``exact_quantiles`` finds the order statistics
-    without holding a group in one task. Same columns either way.
+    return join_null_safe(values, small if by else F.broadcast(small), keys, "left")
+
+
+def quantiles(values: DataFrame, features: Sequence[str], value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """(by..., features..., quantiles array<double>, rows) for the non-null values of each group.
+
+    ``features`` name a feature of a fixed list, ``by`` further groups.
+    ``quantiles`` follows ``probs``. Groups without values give no row.
     """
-    by = list(by)
-    v = F.col(value).cast("double")
-    present = values.where(v.isNotNull())
-    widest = (
-        present.groupBy(*by)
-        .agg(F.approx_count_distinct(v, 0.05).alias("_d"))
-        .agg(F.max("_d").alias("_d"))
-        .first()["_d"]
-    )
-    if widest is not None and widest > in_memory_limit:
-        return exact_quantiles(values, by, value, probs)
-    return present.groupBy(*by).agg(
-        F.percentile(v, list(probs)).cast("array<double>").alias("quantiles"), F.count(F.lit(1)).alias("rows")
-    )
+    keys = [*by, *features]
+    present = values.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    order = sorted(probs)
+    sketched = F.percentile_approx("_v", [min(max(p + side, 0.0), 1.0) for p in order for side in (-MARGIN, MARGIN)], ACCURACY)
+    groups = present.groupBy(*keys).agg(F.count("*").alias("rows"), sketched.alias("_found"))
+    # A bracket spans two ranks at least; in a group too small for that, all values are inside.
+    spans = F.col("rows") * MARGIN >= 2
+    low = [F.when(spans & F.lit(p > MARGIN), F.col("_found")[2 * i]).otherwise(-math.inf) for i, p in enumerate(order)]
+    high = [F.when(spans & F.lit(p < 1 - MARGIN), F.col("_found")[2 * i + 1]).otherwise(math.inf) for i, p in enumerate(order)]
+    brackets = groups.select(*keys, F.array(*low).alias("_low"), F.array(*high).alias("_high"))
+
+    # Values that share a place lie between the same brackets, or in the bracket behind them.
+    place = sum((F.col("_high")[i] < F.col("_v")).cast("int") for i in range(len(order)))
+    inside = F.col("_v") >= F.get("_low", F.col("_place"))
+    placed = join_per_feature(present, brackets, keys, by).withColumn("_place", place)
+    counts = placed.groupBy(*keys, "_place", F.when(inside, F.col("_v")).alias("_v")).agg(F.count("*").alias("_n"))
+    so_far = Window.partitionBy(*keys).orderBy("_place", F.asc_nulls_first("_v")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("_end", F.sum("_n").over(so_far)).withColumn("rows", F.sum("_n").over(Window.partitionBy(*keys)))
+
+    def statistic(rank):
+        return F.max(F.when((rank >= F.col("_end") - F.col("_n")) & (rank < F.col("_end")), F.col("_v")))
+
+    positions = [F.lit(float(p)) * (F.col("rows") - 1) for p in probs]
+    found = [F.struct(statistic(F.floor(at)).alias("low"), statistic(F.ceil(at)).alias("high")) for at in positions]
+    located = ranked.groupBy(*keys, "rows").agg(F.array(*found).alias("_found"))
+    shares = F.array(*[at - F.floor(at) for at in positions])
+    missed = F.raise_error(F.lit("a bracket missed its quantile")).cast("double")
+
+    def interpolate(x, share):
+        step = F.when(x["low"] == x["high"], x["low"]).otherwise(x["low"] + (x["high"] - x["low"]) * share)
+        return F.coalesce(step, missed)
+
+    between = F.zip_with("_found", shares, interpolate)
+    return located.select(*keys, between.alias("quantiles"), "rows")

@@ -32,16 +32,15 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_roc_auc(spark: SparkSession, root: str, max_error: float = APPROX_AUC_MAX_ERROR) -> DataFrame:
-    """Binned AUC whose worst-case error is checked; the exact AUC is used beyond ``max_error``.
+    """The AUC from score bins, at most ``max_error`` away from the exact one.
 
-    The check reads one number (the bound) on the driver.
+    Scores that share a bin count as ties. If so many do that the error could
+    be larger, the result fails instead of being less exact than promised.
     """
-    labelled = labelled_rows(spark, root)
-    approx, bound = ev.binned_roc_auc(labelled)
-    worst = bound.first()["error_bound"]
-    if worst is not None and worst > max_error:
-        return ev.roc_auc(labelled)
-    return approx
+    approx, bound = ev.binned_roc_auc(labelled_rows(spark, root))
+    missed = F.raise_error(F.lit(f"score bins are too coarse for an error of {max_error}"))
+    worst = F.coalesce(bound.select("error_bound").scalar(), F.lit(0.0))
+    return approx.withColumn("roc_auc", F.when(worst <= max_error, F.col("roc_auc")).otherwise(missed.cast("double")))
 
 
 def business_kpis(spark: SparkSession, root: str) -> DataFrame:

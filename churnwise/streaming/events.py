@@ -1,88 +1,58 @@
 """Product-event stream: redelivery removal and daily per-customer engagement.
 
-One streaming query reads the event files in load order and, per
-micro-batch:
-
-1. drops redelivered events with ``applyInPandasWithState`` keyed by
-   ``event_id``: a row is dropped when a row of the same id was kept from a
-   load at most ``redelivery_window`` earlier (or the same load). The state
-   holds the last kept load time per id and expires by event-time timeout,
-   so it stays bounded by the window. Rows without an id are all kept.
-2. in ``foreachBatch``, appends the kept rows to the clean events table and
-   folds them into daily engagement counts. A row is late when its event
-   time is more than ``lateness`` before the greatest event time of all
-   earlier loads; late rows are counted aside.
-
-Everything ``foreachBatch`` writes is a committed attempt keyed by
-``batch_id`` (``sources.attempts``): a batch replayed after a failure writes
-a new attempt that replaces the old one for readers, so a resumed run
-neither loses nor repeats rows, and nothing written is ever deleted.
+Each micro-batch adds what is new in it to two tables:
+
+1. Redelivered events are dropped: a row goes if its event was kept from the
+   same load, or from one at most ``REDELIVERY_DAYS`` away. The clean table
+   itself tells which events were kept, so there is no other state to
+   expire, and files that arrive out of order lose nothing. Rows without an
+   id are all kept.
+2. The kept rows are added to daily engagement counts. A row is late when its
+   event time is more than ``LATENESS_DAYS`` before the greatest event time of
+   all earlier loads; late rows are counted aside.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from churnwise.functions.columns import utc_instant
 from churnwise.operators.features import CENSUS_DECLARED_TYPES
 from churnwise.schemas import PRODUCT_EVENTS
-from churnwise.sources.attempts import AttemptTable
-
-# The per-key state function runs in Python workers; shipping this module by
-# value lets it run where the package itself is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from churnwise.streaming.batches import BatchTables
 
-REDELIVERY_WINDOW = pd.Timedelta(days=7)
-LATE_ROWS = StructType([StructField("loaded_at", PRODUCT_EVENTS["loaded_at"].dataType), StructField("late_rows", LongType())])
+REDELIVERY_DAYS = 7
 LATENESS_DAYS = 2
-_WATERMARK_COLUMN = "_load_time"
-
-
-def _keep_first_deliveries(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["loaded_at", "event_timestamp", "customer_id", "event_type"], kind="stable")
-    last = pd.Timestamp(state.get[0], unit="us") if state.exists else None
-    keep = []
-    for loaded in rows["loaded_at"]:
-        loaded = pd.Timestamp(loaded)
-        if last is not None and loaded - last <= REDELIVERY_WINDOW:
-            keep.append(False)
-        else:
-            keep.append(True)
-            last = loaded
-    micros = int(last.value // 1000)
-    state.update((micros,))
-    state.setTimeoutTimestamp(micros // 1000 + int(REDELIVERY_WINDOW.total_seconds() * 1000))
-    kept = rows[keep]
-    if len(kept):
-        yield kept[[f.name for f in PRODUCT_EVENTS.fields] + [_WATERMARK_COLUMN]]
-
-
-def kept_events(events: DataFrame) -> DataFrame:
-    """The stream without redeliveries (see module docs); keeps every row without an id."""
-    timed = events.withColumn(_WATERMARK_COLUMN, utc_instant("loaded_at")).withWatermark(
-        _WATERMARK_COLUMN, "1 day"
-    )
-    out_schema = StructType(PRODUCT_EVENTS.fields + [StructField(_WATERMARK_COLUMN, timed.schema[_WATERMARK_COLUMN].dataType)])
-    with_id = timed.where(F.col("event_id").isNotNull()).groupBy("event_id").applyInPandasWithState(
-        _keep_first_deliveries,
-        outputStructType=out_schema,
-        stateStructType=StructType([StructField("last_kept_micros", LongType())]),
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    return with_id.unionByName(timed.where(F.col("event_id").isNull()))
+LATE_ROWS = StructType([StructField("loaded_at", PRODUCT_EVENTS["loaded_at"].dataType), StructField("late_rows", LongType())])
+PROGRESS = StructType([StructField("max_event_time", PRODUCT_EVENTS["event_timestamp"].dataType)])
+_DETAILS = ("event_timestamp", "customer_id", "event_type", "event_value")
+
+
+def _near(a: Column, b: Column) -> Column:
+    days = F.expr(f"INTERVAL {REDELIVERY_DAYS} DAYS")
+    return (a <= b + days) & (b <= a + days)
+
+
+def first_deliveries(events: DataFrame, clean: DataFrame) -> DataFrame:
+    """The rows of ``events`` that are no redelivery, given the rows that were kept before.
+
+    Of an event's loads, in time order, those go that lie within the
+    redelivery window of a kept one.
+    """
+    rows = events.where("event_id IS NOT NULL").groupBy("event_id", "loaded_at").agg(F.min(F.struct(*_DETAILS)).alias("row"))
+    loads = rows.groupBy("event_id").agg(F.sort_array(F.collect_list("loaded_at")).alias("loads"))
+    known = clean.where("event_id IS NOT NULL").join(loads.select("event_id"), "event_id", "left_semi")
+    known = known.groupBy("event_id").agg(F.collect_set("loaded_at").alias("known"))
+    none = F.array().cast("array<timestamp_ntz>")
+
+    def keep(kept: Column, load: Column) -> Column:
+        taken = F.exists(F.concat(kept, F.coalesce("known", none)), lambda other: _near(load, other))
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(load)))
+
+    kept = loads.join(known, "event_id", "left").select("event_id", F.explode(F.aggregate("loads", none, keep)).alias("loaded_at"))
+    first = rows.join(kept, ["event_id", "loaded_at"]).select("event_id", "loaded_at", "row.*")
+    return first.unionByName(events.where("event_id IS NULL")).select(*PRODUCT_EVENTS.names)
 
 
 def daily_counts(rows: DataFrame, event_types=CENSUS_DECLARED_TYPES) -> DataFrame:
@@ -103,77 +73,47 @@ ENGAGEMENT_PARTS = StructType(
 )
 
 
-class EventStream:
+class EventStream(BatchTables):
     """Clean-events and engagement tables maintained from a stream of event files."""
 
     def __init__(self, spark: SparkSession, source: str, root: str, lateness_days: int = LATENESS_DAYS):
-        self.spark = spark
+        super().__init__(spark, root)
         self.source = source
-        self.root = root.rstrip("/")
         self.lateness_days = lateness_days
 
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _table(self, name: str) -> AttemptTable:
-        return AttemptTable(self.spark, self._path(name), ["batch_id"])
-
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        self._table(name).write(df, {"batch_id": batch_id})
-
-    def _read(self, name: str, schema=None) -> DataFrame | None:
-        out = self._table(name).read(schema)
-        return None if out is None else out.withColumn("batch_id", F.col("batch_id").cast("long"))
-
-    def _previous_max(self, batch_id: int):
-        progress = self._read("progress")
-        if progress is None:
-            return None
-        return progress.where(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()[0]
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.drop(_WATERMARK_COLUMN).persist()
-        self._write(rows, "clean", batch_id)
+        span = batch.agg(F.min("loaded_at").alias("low"), F.max("loaded_at").alias("high")).first()
+        if span.low is None:
+            return
+        low, high = (F.lit(x).cast("timestamp_ntz") for x in span)
+        days = F.expr(f"INTERVAL {REDELIVERY_DAYS} DAYS")
+        recent = self.read("clean", PRODUCT_EVENTS, batch_id).where(F.col("loaded_at").between(low - days, high + days))
+        self.write(first_deliveries(batch, recent), "clean", batch_id)
+        rows = self.read("clean", PRODUCT_EVENTS).where(F.col("batch_id") == batch_id)
 
         # Per load: the greatest event time of all earlier loads, this batch's and before.
         loads = rows.groupBy("loaded_at").agg(F.max("event_timestamp").alias("_load_max"))
         earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        previous = self._previous_max(batch_id)
-        prior = F.max("_load_max").over(earlier)
-        if previous is not None:
-            prior = F.greatest(prior, F.lit(previous).cast("timestamp_ntz"))
-        thresholds = loads.select(
-            "loaded_at", (prior - F.expr(f"INTERVAL {self.lateness_days} DAYS")).alias("_threshold")
-        )
-        marked = rows.join(F.broadcast(thresholds), "loaded_at", "left").withColumn(
-            "_late", F.coalesce(F.col("event_timestamp") < F.col("_threshold"), F.lit(False))
-        )
-        late = marked.where("_late").groupBy("loaded_at").agg(F.count(F.lit(1)).alias("late_rows"))
-        self._write(late, "late", batch_id)
-        on_time = marked.where(~F.col("_late") & F.col("customer_id").isNotNull() & F.col("event_id").isNotNull())
-        self._write(daily_counts(on_time), "engagement_parts", batch_id)
-        self._write(rows.agg(F.max("event_timestamp").alias("max_event_time")), "progress", batch_id)
-        rows.unpersist()
+        previous = self.read("progress", PROGRESS, batch_id).agg(F.max("max_event_time")).first()[0]
+        prior = F.greatest(F.max("_load_max").over(earlier), F.lit(previous).cast("timestamp_ntz"))
+        thresholds = loads.select("loaded_at", (prior - F.expr(f"INTERVAL {self.lateness_days} DAYS")).alias("_threshold"))
+        marked = rows.join(thresholds, "loaded_at").withColumn("_late", F.coalesce(F.col("event_timestamp") < F.col("_threshold"), F.lit(False)))
+        self.write(marked.where("_late").groupBy("loaded_at").agg(F.count("*").alias("late_rows")), "late", batch_id)
+        on_time = marked.where("NOT _late AND customer_id IS NOT NULL AND event_id IS NOT NULL")
+        self.write(daily_counts(on_time), "engagement_parts", batch_id)
+        self.write(rows.agg(F.max("event_timestamp").alias("max_event_time")), "progress", batch_id)
 
     def run_available(self) -> None:
-        """Process every file now in the source folder, then stop (resumable from the checkpoint)."""
-        events = self.spark.readStream.schema(PRODUCT_EVENTS).parquet(self.source)
-        query = (
-            kept_events(events)
-            .writeStream.foreachBatch(self.process_batch)
-            .option("checkpointLocation", self._path("checkpoint"))
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        """Process every file now in the source folder, then stop."""
+        self.process(self.spark.readStream.schema(PRODUCT_EVENTS).parquet(self.source), self.process_batch)
 
     def clean_events(self) -> DataFrame:
-        return self._read("clean", PRODUCT_EVENTS).drop("batch_id")
+        return self.read("clean", PRODUCT_EVENTS).drop("batch_id")
 
     def late_rows(self) -> DataFrame:
-        return self._read("late", LATE_ROWS).drop("batch_id")
+        return self.read("late", LATE_ROWS).drop("batch_id")
 
     def engagement(self) -> DataFrame:
-        parts = self._read("engagement_parts", ENGAGEMENT_PARTS)
         counts = ["events", *CENSUS_DECLARED_TYPES]
+        parts = self.read("engagement_parts", ENGAGEMENT_PARTS)
         return parts.groupBy("customer_id", "event_date").agg(*[F.sum(c).cast("long").alias(c) for c in counts])

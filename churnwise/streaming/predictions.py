@@ -1,119 +1,92 @@
 """Prediction-log streams: hourly serving statistics and label coverage with accuracy.
 
-``PredictionMonitorStream`` is a native append-mode query: request ids seen
-before are dropped (their copies share the scoring time, so the
-de-duplication state expires with the watermark), rows are grouped into
-tumbling one-hour windows per model and version, and each window is written
-once, when the watermark has passed its end. ``final_windows`` adds the
-windows still open when the replay ends, computed from the remaining input.
-
-``LabelAccuracyStream`` joins predictions with delayed labels arriving on a
-second stream. Per micro-batch (``foreachBatch``), the pending predictions
-and the new ones are matched against the new labels with the forward as-of
-lookup of ``operators.asof`` (the earliest label at or after scoring, at
-most ``max_delay`` later; no pairs are formed). Matched predictions are
-written out; those still unmatched once the label stream has moved more
-than ``max_delay`` past their scoring time are released as unlabelled; the
-rest stay pending. Every write is a committed attempt keyed by
-``batch_id`` (``sources.attempts``), so a replayed batch supersedes its
-earlier attempt without deleting anything.
+Both jobs keep what has arrived in tables written per micro-batch, so a request,
+prediction or label that comes late still counts:
+
+* ``PredictionMonitorStream`` emits an hour's window once requests have been
+  scored ``CLOSING_HOURS`` after its end. A request that comes for an emitted
+  window is kept aside as late, and ``final_windows`` includes it.
+* ``LabelAccuracyStream`` matches predictions with the earliest label at or
+  after scoring (``operators.asof``, so no pairs are formed). Labels are kept,
+  so a prediction may arrive after its label. A prediction is released as
+  unlabelled once the labels have moved past its waiting time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, StructField, StructType, TimestampNTZType
 
-from churnwise.functions.columns import utc_instant
 from churnwise.operators.asof import next_at_or_after
-from churnwise.operators.evaluation import THRESHOLD, correct
+from churnwise.operators.evaluation import THRESHOLD, delayed_label_accuracy
 from churnwise.schemas import CHURN_LABELS, PREDICTION_LOGS
-from churnwise.sources.attempts import AttemptTable
+from churnwise.streaming.batches import BatchTables
 
-WINDOW = "1 hour"
-WATERMARK_DELAY = "1 hour"
+CLOSING_HOURS = 1
 MAX_LABEL_DELAY_DAYS = 90
+HOUR = StructType([StructField("window_start", TimestampNTZType())])
+MATCHED = StructType([*PREDICTION_LOGS.fields, StructField("churned", IntegerType()), StructField("label_observed_at", TimestampNTZType())])
 
 
-def hourly_stats(rows: DataFrame, time_col: str) -> DataFrame:
-    """Requests, mean score and flagged share per hour window, model and version.
-
-    ``window_start`` is the hour of ``scored_at`` itself (zone-less), so it
-    reads the same in every session time zone.
-    """
+def hourly_stats(rows: DataFrame) -> DataFrame:
+    """Requests, mean score and flagged share per hour of scoring, model and version."""
     p = F.col("churn_probability")
-    return rows.groupBy(F.window(time_col, WINDOW).alias("w"), "model_name", "model_version").agg(
-        F.min(F.date_trunc("hour", F.col("scored_at"))).alias("window_start"),
+    return rows.groupBy(F.date_trunc("hour", "scored_at").cast("timestamp_ntz").alias("window_start"), "model_name", "model_version").agg(
         F.count(F.lit(1)).alias("requests"),
         F.avg(p).alias("mean_probability"),
         F.avg(F.when(p.isNotNull(), (p >= F.lit(THRESHOLD)).cast("double"))).alias("flagged_share"),
     )
 
 
-def _window_rows(stats: DataFrame) -> DataFrame:
-    return stats.select(
-        F.col("window_start").cast("timestamp_ntz").alias("window_start"),
-        "model_name",
-        "model_version",
-        "requests",
-        "mean_probability",
-        "flagged_share",
-    )
-
+class PredictionMonitorStream(BatchTables):
+    """Hourly statistics of a stream of prediction logs."""
 
-class PredictionMonitorStream:
     def __init__(self, spark: SparkSession, source: str, root: str):
-        self.spark = spark
+        super().__init__(spark, root)
         self.source = source
-        self.root = root.rstrip("/")
-        self.watermark = None
+
+    def _requests(self, before: int | None = None) -> DataFrame:
+        hour = F.date_trunc("hour", "scored_at").cast("timestamp_ntz")
+        return self.read("requests", PREDICTION_LOGS, before).withColumn("window_start", hour)
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        span = batch.agg(F.min("scored_at"), F.max("scored_at")).first()
+        if span[0] is None:
+            return
+        low, high = (F.lit(x).cast("timestamp_ntz") for x in span)
+        # Copies of a request share its scoring time, so only that span can hold them.
+        seen = self.read("requests", PREDICTION_LOGS, batch_id).where(F.col("scored_at").between(low, high))
+        new = batch.dropDuplicates(["request_id"]).join(seen.select("request_id"), "request_id", "left_anti")
+        self.write(new.select(*PREDICTION_LOGS.names), "requests", batch_id)
+
+        requests, emitted = self._requests(batch_id + 1), self.read("closed", HOUR, batch_id)
+        newest = requests.agg(F.max("scored_at")).first()[0]
+        closing = F.col("window_start") + F.expr(f"INTERVAL {1 + CLOSING_HOURS} HOURS") <= F.lit(newest).cast("timestamp_ntz")
+        closed = requests.where(closing).select("window_start").distinct().join(emitted, "window_start", "left_anti")
+        self.write(closed, "closed", batch_id)
+        now = self.read("closed", HOUR).where(F.col("batch_id") == batch_id)
+        self.write(hourly_stats(requests.join(now.select("window_start"), "window_start", "left_semi")), "windows", batch_id)
 
     def run_available(self) -> None:
-        logs = self.spark.readStream.schema(PREDICTION_LOGS).parquet(self.source)
-        timed = logs.withColumn("_t", utc_instant("scored_at")).withWatermark("_t", WATERMARK_DELAY)
-        first_seen = timed.dropDuplicates(["request_id", "_t"])
-        query = (
-            _window_rows(hourly_stats(first_seen, "_t"))
-            .writeStream.outputMode("append")
-            .format("parquet")
-            .option("checkpointLocation", f"{self.root}/checkpoint")
-            .trigger(availableNow=True)
-            .start(f"{self.root}/windows")
-        )
-        query.awaitTermination()
-        progress = query.lastProgress or {}
-        self.watermark = (progress.get("eventTime") or {}).get("watermark", self.watermark)
+        self.process(self.spark.readStream.schema(PREDICTION_LOGS).parquet(self.source), self.process_batch)
 
     def emitted_windows(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/windows")
+        """Windows as they were emitted, each once."""
+        schema = hourly_stats(self.spark.createDataFrame([], PREDICTION_LOGS)).schema
+        return self.read("windows", schema).drop("batch_id")
+
+    def late_requests(self) -> DataFrame:
+        """Requests that arrived after their window was emitted."""
+        closed = self.read("closed", HOUR).withColumnRenamed("batch_id", "closed_in")
+        return self._requests().join(closed, "window_start").where("batch_id > closed_in").select(*PREDICTION_LOGS.names)
 
     def final_windows(self) -> DataFrame:
-        """Emitted windows plus those still open at the end of the input."""
-        emitted = self.emitted_windows()
-        logs = self.spark.read.schema(PREDICTION_LOGS).parquet(self.source)
-        logs = logs.withColumn("_t", utc_instant("scored_at"))
-        if self.watermark:
-            cutoff = F.date_trunc("hour", F.to_timestamp(F.lit(self.watermark)))
-            logs = logs.where(F.col("_t") >= cutoff)
-        rest = _window_rows(hourly_stats(logs.dropDuplicates(["request_id", "scored_at"]), "_t"))
-        open_windows = rest.join(emitted.select("window_start", "model_name", "model_version"),
-                                 ["window_start", "model_name", "model_version"], "left_anti")
-        return emitted.unionByName(open_windows)
-
-
-MATCHED = StructType(
-    [
-        StructField("request_id", StringType()),
-        StructField("customer_id", StringType()),
-        StructField("churn_probability", PREDICTION_LOGS["churn_probability"].dataType),
-        StructField("model_name", StringType()),
-        StructField("model_version", StringType()),
-        StructField("scored_at", TimestampNTZType()),
-        StructField("churned", IntegerType()),
-        StructField("label_observed_at", TimestampNTZType()),
-    ]
-)
+        """All windows with all requests that have arrived: emitted, still open, or counted anew for late requests."""
+        late = self.late_requests().select(F.date_trunc("hour", "scored_at").cast("timestamp_ntz").alias("window_start")).distinct()
+        settled = self.read("closed", HOUR).select("window_start").join(late, "window_start", "left_anti")
+        others = self._requests().join(settled, "window_start", "left_anti")
+        return self.emitted_windows().join(late, "window_start", "left_anti").unionByName(hourly_stats(others))
 
 
 def union_stream(predictions: DataFrame, labels: DataFrame) -> DataFrame:
@@ -133,104 +106,49 @@ def union_stream(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     return p.unionByName(lab)
 
 
-class LabelAccuracyStream:
+class LabelAccuracyStream(BatchTables):
+    """Predictions matched with labels that arrive on a second stream."""
+
     def __init__(self, spark: SparkSession, predictions: str, labels: str, root: str, max_delay_days: int = MAX_LABEL_DELAY_DAYS):
-        self.spark = spark
+        super().__init__(spark, root)
         self.predictions = predictions
         self.labels = labels
-        self.root = root.rstrip("/")
         self.max_delay_days = max_delay_days
 
-    def _table(self, name: str) -> AttemptTable:
-        return AttemptTable(self.spark, f"{self.root}/{name}", ["batch_id"])
-
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        self._table(name).write(df, {"batch_id": batch_id})
-
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self._table(name).read(schema).withColumn("batch_id", F.col("batch_id").cast("int"))
-
-    def _clock(self) -> DataFrame:
-        return self._read("label_clock", StructType([StructField("max_label_time", TimestampNTZType())]))
-
-    def _last_batch(self, before: int | None = None):
-        """The last processed batch (before ``before``): every batch writes one clock row."""
-        clock = self._clock()
-        if before is not None:
-            clock = clock.where(F.col("batch_id") < before)
-        row = clock.orderBy(F.col("batch_id").desc()).first()
-        return (None, None) if row is None else (row.batch_id, row.max_label_time)
-
-    def _pending_of(self, batch_id) -> DataFrame:
-        if batch_id is None:
-            return self.spark.createDataFrame([], PREDICTION_LOGS)
-        return self._read("pending", PREDICTION_LOGS).where(F.col("batch_id") == batch_id).drop("batch_id")
+    def _open(self, batch_id: int | None = None) -> DataFrame:
+        """Predictions that have arrived, up to a batch, and were not resolved before it."""
+        arrived = self.read("predictions", PREDICTION_LOGS, None if batch_id is None else batch_id + 1)
+        resolved = self.read("resolved", MATCHED, batch_id).select("request_id")
+        return arrived.drop("batch_id").distinct().join(resolved, "request_id", "left_anti").select(*PREDICTION_LOGS.names)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        pred_cols = [f.name for f in PREDICTION_LOGS.fields]
-        new_preds = rows.where((F.col("kind") == 0) & F.col("churn_probability").isNotNull()).select(*pred_cols)
-        labels = rows.where(F.col("kind") == 1).select(*[f.name for f in CHURN_LABELS.fields])
-        last_batch, previous_clock = self._last_batch(before=batch_id)
-        candidates = self._pending_of(last_batch).unionByName(new_preds).distinct()
+        new = batch.where("kind = 0 AND churn_probability IS NOT NULL").select(*PREDICTION_LOGS.names)
+        self.write(new, "predictions", batch_id)
+        self.write(batch.where("kind = 1").select(*CHURN_LABELS.names), "labels", batch_id)
+        waiting = self._open(batch_id)
+        labels = self.read("labels", CHURN_LABELS, batch_id + 1).drop("batch_id")
+        first, newest = waiting.agg(F.min("scored_at")).first()[0], labels.agg(F.max("label_observed_at")).first()[0]
+        useful = labels.where(F.col("label_observed_at") >= F.lit(first).cast("timestamp_ntz"))
+        delay = f"{self.max_delay_days} days"
         matched = next_at_or_after(
-            candidates, labels, "customer_id", "scored_at", "label_observed_at", "churned",
-            max_delay=f"{self.max_delay_days} days", matched_value="churned", matched_time="label_observed_at",
-        ).persist()
-        clock = labels.agg(F.max("label_observed_at")).first()[0]
-        clocks = [c for c in (clock, previous_clock) if c is not None]
-        label_clock = max(clocks) if clocks else None
-        unmatched = matched.where(F.col("churned").isNull()).select(*pred_cols)
-        if label_clock is not None:
-            expired = F.col("scored_at") + F.expr(f"INTERVAL {self.max_delay_days} DAYS") < F.lit(label_clock).cast(
-                "timestamp_ntz"
-            )
-        else:
-            expired = F.lit(False)
-        released = unmatched.where(expired).select(
-            *pred_cols, F.lit(None).cast("int").alias("churned"), F.lit(None).cast("timestamp_ntz").alias("label_observed_at")
+            waiting, useful, "customer_id", "scored_at", "label_observed_at", "churned",
+            max_delay=delay, matched_value="churned", matched_time="label_observed_at",
         )
-        done = matched.where(F.col("churned").isNotNull()).unionByName(released)
-        self._write(done, "resolved", batch_id)
-        self._write(unmatched.where(~expired), "pending", batch_id)
-        clock_row = self.spark.createDataFrame([(label_clock,)], "max_label_time timestamp_ntz")
-        self._write(clock_row, "label_clock", batch_id)
-        matched.unpersist()
-        rows.unpersist()
+        expired = F.col("scored_at") + F.expr(f"INTERVAL {delay}") < F.lit(newest).cast("timestamp_ntz")
+        self.write(matched.where(F.col("churned").isNotNull() | expired), "resolved", batch_id)
 
     def run_available(self) -> None:
-        preds = self.spark.readStream.schema(PREDICTION_LOGS).parquet(self.predictions)
+        predictions = self.spark.readStream.schema(PREDICTION_LOGS).parquet(self.predictions)
         labels = self.spark.readStream.schema(CHURN_LABELS).parquet(self.labels)
-        query = (
-            union_stream(preds, labels)
-            .writeStream.foreachBatch(self.process_batch)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        self.process(union_stream(predictions, labels), self.process_batch)
 
-    def outcomes(self, include_pending: bool = True) -> DataFrame:
-        """Resolved predictions, plus those still pending (as unlabelled) when asked."""
-        resolved = self._read("resolved", MATCHED).drop("batch_id")
-        if not include_pending:
+    def outcomes(self, include_open: bool = True) -> DataFrame:
+        """Resolved predictions, plus those still waiting (as unlabelled) when asked."""
+        resolved = self.read("resolved", MATCHED).drop("batch_id")
+        if not include_open:
             return resolved
-        last_batch, _ = self._last_batch()
-        still = self._pending_of(last_batch).select(
-            "*", F.lit(None).cast("int").alias("churned"), F.lit(None).cast("timestamp_ntz").alias("label_observed_at")
-        )
-        return resolved.unionByName(still)
+        nothing = {"churned": F.lit(None).cast("int"), "label_observed_at": F.lit(None).cast("timestamp_ntz")}
+        return resolved.unionByName(self._open().withColumns(nothing))
 
     def daily_accuracy(self) -> DataFrame:
-        labelled = F.col("churned").isNotNull()
-        return self.outcomes().groupBy(F.to_date("scored_at").alias("scored_date")).agg(
-            F.count(F.lit(1)).alias("predictions"),
-            F.count_if(labelled).alias("labelled"),
-            F.avg(F.when(labelled, correct())).alias("accuracy"),
-        ).select(
-            "scored_date",
-            "predictions",
-            "labelled",
-            (F.col("labelled") / F.col("predictions")).cast("double").alias("label_coverage"),
-            "accuracy",
-        )
+        return delayed_label_accuracy(self.outcomes())

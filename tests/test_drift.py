@@ -1,9 +1,11 @@
 import math
 
+import numpy as np
 import pytest
 
 from churnwise.operators import drift as ops
 from churnwise.operators import monitoring
+from churnwise.operators.quantiles import quantiles
 from churnwise.plans import drift as plans
 from tests.oracle import assert_same
 
@@ -107,25 +109,27 @@ def test_accuracy_numbers_compare_as_doubles(spark):
     assert not row.degraded
 
 
-def test_distributed_and_in_memory_quantiles_agree(spark):
-    import random
-
-    from churnwise.operators.quantiles import exact_quantiles, quantiles
-
-    rnd = random.Random(11)
-    rows = [("a", float(rnd.randint(0, 40))) for _ in range(500)] + [("b", rnd.random()) for _ in range(333)]
-    rows += [("c", 7.0)] + [("d", None)]
-    df = spark.createDataFrame(rows, "g string, x double")
-    probs = [i / 10 for i in range(11)]
-    dist = {r.g: (r.quantiles, r.rows) for r in exact_quantiles(df, ["g"], "x", probs).collect()}
-    mem = {r.g: (r.quantiles, r.rows) for r in quantiles(df, ["g"], "x", probs).collect()}
-    forced = {r.g: (r.quantiles, r.rows) for r in quantiles(df, ["g"], "x", probs, in_memory_limit=1).collect()}
-    assert set(dist) == set(mem) == set(forced) == {"a", "b", "c"}
-    for g in dist:
-        assert dist[g][1] == mem[g][1]
-        assert dist[g] == forced[g]
-        for x, y in zip(dist[g][0], mem[g][0]):
-            assert x == pytest.approx(y, rel=1e-12, abs=1e-12)
+def test_quantiles_are_exact_beyond_the_sketches(spark):
+    dice = np.random.default_rng(11)
+    columns = {
+        "ties": dice.integers(0, 40, 60_000).astype(float),
+        "spread": np.exp(dice.normal(0, 9, 60_000)),
+        "mostly zero": np.where(dice.random(60_000) < 0.97, 0.0, dice.random(60_000)),
+        "hundreds": dice.normal(0, 9, 403),
+        "thousands": dice.normal(0, 9, 5_001),
+        "few": np.array([7.0, 9.0]),
+        "one": np.array([7.0]),
+        "none": np.array([None]),
+    }
+    rows = [(name, None if x is None else float(x)) for name, values in columns.items() for x in values]
+    table = spark.createDataFrame(rows, "feature string, x double")
+    probs = [i / 10 for i in range(11)] + [0.999]
+    for by, features in (([], ["feature"]), (["feature"], [])):
+        found = {row.feature: row for row in quantiles(table, features, "x", probs, by).collect()}
+        assert set(found) == set(columns) - {"none"}
+        for name, row in found.items():
+            assert row.rows == len(columns[name])
+            assert row.quantiles == pytest.approx(np.quantile(columns[name], probs).tolist(), rel=1e-12, abs=1e-12)
 
 
 def test_drift_trend_equals_pairwise_drift(spark, odd):
