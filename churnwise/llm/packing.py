@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.common import materialise, read_columns, slices, struct
-from churnwise.llm.tokens import encoder, read_tokenizer
+from churnwise.llm.tokens import ENCODED_CHARS, encoder, read_tokenizer
 
 CAPACITY, END_ID = 4096, 2
 TOKENIZER = "word_bpe_49k.json"
@@ -92,7 +92,7 @@ def cut_pieces(spark: SparkSession, text: Column, tokenizer_json: str, capacity:
         encode = encoder(shared.value).encode
         whole = [x or "" for x in texts.to_pylist()]
         rows, ends, end = [], [0], end_id.to_bytes(4, "little")
-        for first, last in slices(whole, 1 << 20):
+        for first, last in slices(whole, ENCODED_CHARS):
             for own in encode(whole[first:last]):
                 ids = memoryview(own + end)
                 total = len(ids) // 4

@@ -75,14 +75,16 @@ def ngram_set(text: Column, part: float, unpack: bool = False) -> Column:
     @F.arrow_udf("struct<key:binary,size:bigint,ngrams:array<bigint>>")
     def describe(texts: pa.Array) -> pa.Array:
         read = zstandard.ZstdDecompressor().decompress if unpack else bytes
-        sets = [ngrams(read(x)) for x in utf8(texts)]
-        keys = pa.array([xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets], pa.binary())
-        sizes = pa.array([len(x) for x in sets], pa.int64())
-        if limit is not None:
-            sets = [x[: np.searchsorted(x, limit)] for x in sets]
-        ends = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
-        listed = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *sets])))
-        return pa.StructArray.from_arrays([keys, sizes, listed], names=["key", "size", "ngrams"])
+        keys, sizes, kept = [], [], []
+        for x in utf8(texts):
+            own = ngrams(read(x))
+            keys.append(xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None)
+            sizes.append(len(own))
+            kept.append(own if limit is None else own[: np.searchsorted(own, limit)].copy())
+        ends = pa.array(np.cumsum([0, *map(len, kept)]), pa.int32())
+        listed = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *kept])))
+        columns = [pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), listed]
+        return pa.StructArray.from_arrays(columns, names=["key", "size", "ngrams"])
 
     return describe(text)
 

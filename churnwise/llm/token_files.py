@@ -10,6 +10,7 @@ documents with their sizes, so any block decodes on its own and all at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.common import read_columns, slices
-from churnwise.llm.tokens import encoder, read_tokenizer
+from churnwise.llm.tokens import ENCODED_CHARS, encoder, read_tokenizer
 from churnwise.session import work_dir
 
 TOKENIZER, END_ID = "byte_bpe_50k.json", 0
@@ -90,8 +91,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         shard, block, first_id = TaskContext.get().partitionId(), 0, 0
         for batch in (whole.slice(at, BATCH_ROWS) for whole in batches for at in range(0, whole.num_rows, BATCH_ROWS)):
             keys, texts = batch.column(0).to_pylist(), [x or "" for x in batch.column(1).to_pylist()]
+            encoded = (ids + end for first, last in slices(texts, ENCODED_CHARS) for ids in encode(texts[first:last]))
             for first, last in slices(texts, BLOCK_CHARS):
-                own = [ids + end for ids in encode(texts[first:last])]
+                own = list(islice(encoded, last - first))
                 ids = np.frombuffer(b"".join(own), "<u4")
                 words, escapes = pack_words(ids)
                 row = {"shard": shard, "block": block, "first_id": first_id, "n_ids": len(ids), "words": words, "escapes": escapes}
