@@ -26,7 +26,8 @@ ORDER = 4
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 300, 50_000
 #: Bytes scored at once.
 BLOCK_BYTES = 1 << 21
-_LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and numbers such as superscripts, which ``str.isalpha`` tells apart.
+_SIGN = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -151,7 +152,7 @@ def predict_language(spark: SparkSession, models: LanguageModels, text: Column)
     def predict(texts: pa.Array) -> pa.Array:
         known = shared.value
         data = utf8(texts)
-        named = np.array([bool(known.languages and _LETTER.search(x.decode())) for x in data], bool)
+        named = np.array([bool(known.languages) and any(sign[0].isalpha() for sign in _SIGN.finditer(x.decode())) for x in data], bool)
         languages, scores = np.full(len(data), UNDETERMINED, object), np.zeros(len(data))
         if named.any():
             bits = text_bits(known, [x for x, keep in zip(data, named, strict=True) if keep])
