@@ -106,3 +106,19 @@ def landing_verdicts(lines: DataFrame) -> DataFrame:
     history = times.select(F.col("source_name").alias("of"), "loaded_at", F.last("good", True).over(before).alias("last_good_records"))
     joined = judged.alias("j").join(history.alias("h"), F.col("source_name").eqNullSafe(F.col("of")) & (F.col("j.loaded_at") == F.col("h.loaded_at")))
     return joined.select("j.*", "last_good_records")
+
+
+def record_periods(records: DataFrame, source: str) -> DataFrame:
+    """Each key's values over time: one row per period ``[valid_from, valid_to)`` in which no field changed.
+
+    A record holds from its load until the key's next record. The last period is open.
+    """
+    schema, key = SOURCES[source]
+    others = [field for field in schema if field.name != key]
+    values = F.struct(*[typed(F.col("record")[field.name], field.dataType).alias(field.name) for field in others])
+    own = records.where((F.col("source_name") == source) & F.col("problem").isNull())
+    loads = own.groupBy("key", F.col("loaded_at").alias("valid_from")).agg(F.max_by(values, F.struct("source_file", "line_number")).alias("held"))
+    order = Window.partitionBy("key").orderBy("valid_from")
+    first = F.row_number().over(order) == 1
+    changed = loads.withColumn("new", first | ~F.lag("held").over(order).eqNullSafe(F.col("held"))).where("new")
+    return changed.select(F.col("key").alias(key), "valid_from", F.lead("valid_from").over(order).alias("valid_to"), "held.*")
