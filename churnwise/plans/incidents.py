@@ -123,7 +123,8 @@ seg_long AS (
     UNION ALL SELECT customer_id, 'company_size', company_size FROM customers),
 seg AS (
     SELECT customer_id, segment_column, v FROM seg_long WHERE customer_id IS NOT NULL AND v IS NOT NULL
-    GROUP BY ALL QUALIFY row_number() OVER (PARTITION BY customer_id, segment_column ORDER BY count(*) DESC, v) = 1),
+    GROUP BY customer_id, segment_column, v
+    QUALIFY row_number() OVER (PARTITION BY customer_id, segment_column ORDER BY count(*) DESC, v) = 1),
 rows AS (
     SELECT c.segment_column, coalesce(seg.v, 'unknown') AS segment_value, m.scored_at >= TIMESTAMP '2024-06-01' AS cur,
         CASE WHEN churned IS NOT NULL THEN CAST(CAST(churn_probability >= 0.5 AS INTEGER) = churned AS INTEGER) END AS ok
