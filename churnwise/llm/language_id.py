@@ -25,7 +25,7 @@ ORDER = 4
 #: Bounds of the training sample: documents of each language, and characters of each document taken.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 300, 50_000
 #: Bytes scored at once.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 #: Letters, and numbers such as superscripts, which ``str.isalpha`` tells apart.
 _SIGN = re.compile(r"[^\W\d_]")
 
