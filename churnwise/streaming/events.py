@@ -1,17 +1,16 @@
 """Product-event stream: redelivery removal and daily per-customer engagement.
 
-One streaming query reads the event files in load order and, per
-micro-batch:
-
-1. drops redelivered events with ``applyInPandasWithState`` keyed by
-   ``event_id``: a row is dropped when a row of the same id was kept from a
-   load at most ``redelivery_window`` earlier (or the same load). The state
-   holds the last kept load time per id and expires by event-time timeout,
-   so it stays bounded by the window. Rows without an id are all kept.
-2. in ``foreachBatch``, appends the kept rows to the clean events table and
-   folds them into daily engagement counts. A row is late when its event
-   time is more than ``lateness`` before the greatest event time of all
-   earlier loads; late rows are counted aside.
+One streaming query reads the event files in load order. For each micro-batch,
+``foreachBatch``
+
+1. drops redelivered events: a row is dropped when a row of the same id was
+   kept from a load at most ``REDELIVERY_WINDOW_DAYS`` earlier (or from the same
+   load). The clean events table itself tells what earlier batches kept; only its
+   rows within the window are read. Rows without an id are all kept.
+2. appends the kept rows to the clean events table and folds them into daily
+   engagement counts. A row is late when its event time is more than
+   ``lateness`` before the greatest event time of all earlier loads; late rows
+   are counted aside.
 
 Everything ``foreachBatch`` writes is a committed attempt keyed by
 ``batch_id`` (``sources.attempts``): a batch replayed after a failure writes
@@ -21,68 +20,44 @@ neither loses nor repeats rows, and nothing written is ever deleted.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from churnwise.functions.columns import utc_instant
 from churnwise.operators.features import CENSUS_DECLARED_TYPES
 from churnwise.schemas import PRODUCT_EVENTS
 from churnwise.sources.attempts import AttemptTable
 
-# The per-key state function runs in Python workers; shipping this module by
-# value lets it run where the package itself is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-REDELIVERY_WINDOW = pd.Timedelta(days=7)
+REDELIVERY_WINDOW_DAYS = 7
+#: Rows of a batch for each file that it adds to a table.
+ROWS_PER_FILE = 500_000
 LATE_ROWS = StructType([StructField("loaded_at", PRODUCT_EVENTS["loaded_at"].dataType), StructField("late_rows", LongType())])
 LATENESS_DAYS = 2
-_WATERMARK_COLUMN = "_load_time"
-
-
-def _keep_first_deliveries(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["loaded_at", "event_timestamp", "customer_id", "event_type"], kind="stable")
-    last = pd.Timestamp(state.get[0], unit="us") if state.exists else None
-    keep = []
-    for loaded in rows["loaded_at"]:
-        loaded = pd.Timestamp(loaded)
-        if last is not None and loaded - last <= REDELIVERY_WINDOW:
-            keep.append(False)
-        else:
-            keep.append(True)
-            last = loaded
-    micros = int(last.value // 1000)
-    state.update((micros,))
-    state.setTimeoutTimestamp(micros // 1000 + int(REDELIVERY_WINDOW.total_seconds() * 1000))
-    kept = rows[keep]
-    if len(kept):
-        yield kept[[f.name for f in PRODUCT_EVENTS.fields] + [_WATERMARK_COLUMN]]
-
-
-def kept_events(events: DataFrame) -> DataFrame:
-    """The stream without redeliveries (see module docs); keeps every row without an id."""
-    timed = events.withColumn(_WATERMARK_COLUMN, utc_instant("loaded_at")).withWatermark(
-        _WATERMARK_COLUMN, "1 day"
-    )
-    out_schema = StructType(PRODUCT_EVENTS.fields + [StructField(_WATERMARK_COLUMN, timed.schema[_WATERMARK_COLUMN].dataType)])
-    with_id = timed.where(F.col("event_id").isNotNull()).groupBy("event_id").applyInPandasWithState(
-        _keep_first_deliveries,
-        outputStructType=out_schema,
-        stateStructType=StructType([StructField("last_kept_micros", LongType())]),
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    return with_id.unionByName(timed.where(F.col("event_id").isNull()))
+
+
+def first_deliveries(events: DataFrame, kept: DataFrame) -> DataFrame:
+    """``events`` without redeliveries, given the rows ``kept`` from earlier batches; keeps every row without an id.
+
+    Of the rows of one id in one load, the first by event time, customer and
+    type stands for the load. The loads of an id are then walked in order.
+    """
+    window = F.expr(f"INTERVAL {REDELIVERY_WINDOW_DAYS} DAYS")
+    order = ["event_timestamp", "customer_id", "event_type", "event_value"]
+    ranked = F.struct("loaded_at", *[x for c in order for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    with_id = events.where(F.col("event_id").isNotNull())
+    loads = with_id.groupBy("event_id", "loaded_at").agg(F.min(ranked).alias("row"))
+    known = kept.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(F.max("loaded_at").alias("last"))
+    deliveries = loads.groupBy("event_id").agg(F.sort_array(F.collect_list("row")).alias("rows")).join(known, "event_id", "left")
+
+    def walk(state, row):
+        repeated = F.coalesce(row["loaded_at"] <= state["last"] + window, F.lit(False))
+        taken = F.struct(row["loaded_at"].alias("last"), F.concat(state["rows"], F.array(row)).alias("rows"))
+        return F.when(repeated, state).otherwise(taken)
+
+    start = F.struct(F.col("last"), F.slice("rows", 1, 0).alias("rows"))
+    rows = deliveries.select("event_id", F.explode(F.aggregate("rows", start, walk)["rows"]).alias("row"))
+    first = rows.select(*[F.col(c if c == "event_id" else f"row.{c}").alias(c) for c in PRODUCT_EVENTS.fieldNames()])
+    return first.unionByName(events.where(F.col("event_id").isNull()).select(*PRODUCT_EVENTS.fieldNames()))
 
 
 def daily_counts(rows: DataFrame, event_types=CENSUS_DECLARED_TYPES) -> DataFrame:
@@ -118,8 +93,8 @@ class EventStream:
     def _table(self, name: str) -> AttemptTable:
         return AttemptTable(self.spark, self._path(name), ["batch_id"])
 
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        self._table(name).write(df, {"batch_id": batch_id})
+    def _write(self, df: DataFrame, name: str, batch_id: int, files: int = 1) -> None:
+        self._table(name).write(df.coalesce(files), {"batch_id": batch_id})
 
     def _read(self, name: str, schema=None) -> DataFrame | None:
         out = self._table(name).read(schema)
@@ -131,9 +106,18 @@ class EventStream:
             return None
         return progress.where(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()[0]
 
+    def _kept_before(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Clean rows of earlier batches that can make a row of this one a redelivery."""
+        clean = self._read("clean", PRODUCT_EVENTS).where(F.col("batch_id") < batch_id)
+        first = batch.agg(F.min("loaded_at")).first()[0]
+        return clean.where(F.col("loaded_at") >= F.lit(first).cast("timestamp_ntz") - F.expr(f"INTERVAL {REDELIVERY_WINDOW_DAYS} DAYS"))
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.drop(_WATERMARK_COLUMN).persist()
-        self._write(rows, "clean", batch_id)
+        kept = first_deliveries(batch, self._kept_before(batch, batch_id)).persist()
+        # Kept rows lie in as many parts as the session shuffles into, however small; each would be a task and a file.
+        files = 1 + kept.count() // ROWS_PER_FILE
+        rows = kept.coalesce(files)
+        self._write(rows, "clean", batch_id, files)
 
         # Per load: the greatest event time of all earlier loads, this batch's and before.
         loads = rows.groupBy("loaded_at").agg(F.max("event_timestamp").alias("_load_max"))
@@ -151,16 +135,15 @@ class EventStream:
         late = marked.where("_late").groupBy("loaded_at").agg(F.count(F.lit(1)).alias("late_rows"))
         self._write(late, "late", batch_id)
         on_time = marked.where(~F.col("_late") & F.col("customer_id").isNotNull() & F.col("event_id").isNotNull())
-        self._write(daily_counts(on_time), "engagement_parts", batch_id)
+        self._write(daily_counts(on_time), "engagement_parts", batch_id, files)
         self._write(rows.agg(F.max("event_timestamp").alias("max_event_time")), "progress", batch_id)
-        rows.unpersist()
+        kept.unpersist()
 
     def run_available(self) -> None:
         """Process every file now in the source folder, then stop (resumable from the checkpoint)."""
         events = self.spark.readStream.schema(PRODUCT_EVENTS).parquet(self.source)
         query = (
-            kept_events(events)
-            .writeStream.foreachBatch(self.process_batch)
+            events.writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", self._path("checkpoint"))
             .trigger(availableNow=True)
             .start()
