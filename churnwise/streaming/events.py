@@ -39,12 +39,12 @@ def first_deliveries(events: DataFrame, kept: DataFrame) -> DataFrame:
     """``events`` without redeliveries, given the rows ``kept`` from earlier batches; keeps every row without an id.
 
     Of the rows of one id in one load, the first by event time, customer and
-    type stands for the load. The loads of an id are then walked in order.
+    type, then by its place in the input, stands for the load. The loads of an id are then walked in order.
     """
     window = F.expr(f"INTERVAL {REDELIVERY_WINDOW_DAYS} DAYS")
-    order = ["event_timestamp", "customer_id", "event_type", "event_value"]
-    ranked = F.struct("loaded_at", *[x for c in order for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
-    with_id = events.where(F.col("event_id").isNotNull())
+    order = ["event_timestamp", "customer_id", "event_type"]
+    ranked = F.struct("loaded_at", *[x for c in order for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))], "place", "event_value")
+    with_id = events.where(F.col("event_id").isNotNull()).withColumn("place", F.monotonically_increasing_id())
     loads = with_id.groupBy("event_id", "loaded_at").agg(F.min(ranked).alias("row"))
     known = kept.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(F.max("loaded_at").alias("last"))
     deliveries = loads.groupBy("event_id").agg(F.sort_array(F.collect_list("row")).alias("rows")).join(known, "event_id", "left")
