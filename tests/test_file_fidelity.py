@@ -1,12 +1,14 @@
 """Files give back exactly what was written to them, and invalid lines are told apart."""
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators.ingest import content_checksum
 from churnwise.operators.modeling import BalancedRandomForest, BoostedTrees
 from churnwise.sources.csv import read_csv_raw, write_csv
-from churnwise.sources.jsonl import is_object, write_jsonl
+from churnwise.sources.jsonl import InvalidJsonLineError, is_object, read_jsonl, write_jsonl
 from churnwise.sources.raw_audit import RawAuditLoader
 
 
@@ -25,6 +27,22 @@ def test_checksum_and_json_lines_keep_microseconds(spark, tmp_dir):
     assert spark.read.text(f"{tmp_dir}/json").first().value == '{"t":"2024-01-01T00:00:00.123001"}'
 
 
+def test_strict_json_lines_are_read_in_place(spark, tmp_dir):
+    rows = spark.createDataFrame([("1", "é"), ("2", None), ("2", None), ("3", "")], "id string, note string")
+    write_jsonl(rows, f"{tmp_dir}/json")
+    assert glob.glob(f"{tmp_dir}/json/part-*") == glob.glob(f"{tmp_dir}/json/part-*.json.gz") != []
+    back, _ = read_jsonl(spark, f"{tmp_dir}/json", ["id", "note"])
+    assert sorted(map(str, back.collect())) == sorted(map(str, rows.collect()))
+    assert "Exchange" not in back._jdf.queryExecution().executedPlan().toString()
+
+
+def test_strict_json_lines_name_the_first_invalid_line(spark, tmp_dir):
+    with open(f"{tmp_dir}/rows.jsonl", "w") as file:
+        file.write('{"id":"1"}\n\nnot json\n{"id":"2"}\n[]\n')  # made up for this test
+    with pytest.raises(InvalidJsonLineError, match="invalid JSON line 3 in .*rows.jsonl: 'not json'"):
+        read_jsonl(spark, f"{tmp_dir}/rows.jsonl", ["id"])
+
+
 @pytest.mark.parametrize(
     ("text", "valid"),
     [('{"a":"1"}', True), (' {"a":null} ', True), ('{"a":{"b":[1]}}', True), ('{"a":"1"} junk', False), ("{'a':'1'}", False),
